@@ -31,9 +31,10 @@ ENRICHED_COLUMNS = ["id", "content_id", "user_id", "event_type", "event_ts", "de
                     "engagement_seconds", "engagement_pct", "content_type", "length_seconds"]
 
 
-def with_metrics(joined: DataFrame, duration: str = "duration_ms", length: str = "length_seconds") -> DataFrame:
-    """Project an event joined to its catalogue row onto the ten enriched columns."""
-    return joined.select(
+def with_metrics(joined: DataFrame, duration: str = "duration_ms", length: str = "length_seconds",
+                 keep: tuple = ()) -> DataFrame:
+    """Project an event joined to its catalogue row onto the ten enriched columns (plus ``keep``)."""
+    return joined.select(*keep,
         F.col("id").cast("bigint").alias("id"), "content_id", "user_id", "event_type", "event_ts", "device",
         engagement_seconds(F.col(duration)).alias("engagement_seconds"),
         engagement_pct(F.col(duration), F.col(length)).alias("engagement_pct"),

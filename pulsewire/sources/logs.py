@@ -39,11 +39,23 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """Each (topic, partition, offset) once: redelivered copies of a record are identical.
 
     Call it after projecting the decoded columns, so the shuffle carries only what the job
-    needs rather than the raw record bytes.
+    needs rather than the raw record bytes. A stream is returned unchanged: streaming
+    runners drop copies on the raw records with ``drop_redelivered`` before decoding.
     """
+    if df.isStreaming:
+        return df
     return df.dropDuplicates(RECORD_ID)
 
 
+def drop_redelivered(stream: DataFrame, within: str = "20 minutes") -> DataFrame:
+    """Drop redelivered copies of records in a stream.
+
+    Copies share topic, partition, offset and broker timestamp, so a watermark on the
+    broker timestamp bounds the state to the records of the last ``within``.
+    """
+    return stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(RECORD_ID)
+
+
 def with_arrival_key(df: DataFrame) -> DataFrame:
     """A single orderable column for 'arrived last': (timestamp, partition, offset)."""
     return df.withColumn("arrival", F.struct(*[F.col(c) for c in ARRIVAL_ORDER]))
