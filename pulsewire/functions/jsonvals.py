@@ -26,9 +26,20 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def unpack(v: Column, names: list) -> Column:
+    """A struct of the named keys' Variants when ``v`` holds a JSON object, else null.
+
+    One cast reads every wanted key at once; a key that is absent gives SQL null, a key
+    holding JSON null gives a Variant null. Later type tests run on these small scalars
+    rather than on the whole object.
+    """
+    inner = ",".join(f"`{n}`:variant" for n in names)
+    return F.try_variant_get(v, "$", f"struct<{inner}>")
+
+
 def is_object(v: Column) -> Column:
     """True when the Variant holds a JSON object; false for other values and for null."""
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(unpack(v, ["_"]).isNotNull(), F.lit(False))
 
 
 def field(v: Column, name: str) -> Column:
@@ -83,3 +94,36 @@ def bool_text_is_true(x: Column) -> Column:
     as_text = (F.when(t == "STRING", F.variant_get(x, "$", "string"))
                .otherwise(F.to_json(x)))
     return F.coalesce(F.lower(as_text) == "true", F.lit(False))
+
+
+def int_of(x: Column, spark_type: str = "bigint") -> Column:
+    """A Variant scalar as ``spark_type`` when it is a JSON integer that fits, else null."""
+    return F.when(json_type(x) == "BIGINT", F.try_variant_get(x, "$", spark_type))
+
+
+def text_of(x: Column) -> Column:
+    """A Variant scalar when it is a JSON string, else null."""
+    return F.when(json_type(x) == "STRING", F.variant_get(x, "$", "string"))
+
+
+def any_text_of(x: Column) -> Column:
+    """Strings unchanged, other values as their JSON text, JSON null and absence as null."""
+    t = json_type(x)
+    return (F.when(t == "STRING", F.variant_get(x, "$", "string"))
+            .when(x.isNull() | (t == "VOID"), F.lit(None).cast("string"))
+            .otherwise(F.to_json(x)))
+
+
+def lenient_double_of(x: Column) -> Column:
+    """A JSON number, or text that reads as a number, as double; anything else null."""
+    t = json_type(x)
+    is_number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL") | (t == "FLOAT")
+    return (F.when(is_number, F.try_variant_get(x, "$", "double"))
+            .when(t == "STRING", F.trim(F.variant_get(x, "$", "string")).try_cast("double")))
+
+
+def true_text_of(x: Column) -> Column:
+    """True when a Variant scalar's text, lower-cased, is 'true'."""
+    t = json_type(x)
+    as_text = F.when(t == "STRING", F.variant_get(x, "$", "string")).otherwise(F.to_json(x))
+    return F.coalesce(F.lower(as_text) == "true", F.lit(False))

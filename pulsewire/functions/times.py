@@ -13,32 +13,23 @@ _BASIC = (r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})?(\.[0
           r"(Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)?$")
 
 
-def _canonical(text: Column, pattern: str) -> Column:
-    """Rewrite a matching text as yyyy-MM-ddTHH:mm:ss[.f] followed by an offset (UTC when none)."""
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    seconds = F.when(g(6) == "", F.lit("00")).otherwise(g(6))
-    fraction = F.substring(g(7), 1, 7)  # at most microseconds: a dot and six digits
-    zone = g(8)
-    offset = (F.when((zone == "") | (F.upper(zone) == "Z"), F.lit("+00:00"))
-              .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-              .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
-              .otherwise(zone))
-    return F.concat(g(1), F.lit("-"), g(2), F.lit("-"), g(3), F.lit("T"), g(4), F.lit(":"), g(5),
-                    F.lit(":"), seconds, fraction, offset)
+# A trailing UTC offset: Z, +hh:mm, +hhmm or +hh.
+_ZONE_TAIL = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_BASIC_HEAD = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})?"
 
 
 def parse_iso8601(text: Column, basic: bool = True) -> Column:
     """Instant of an ISO-8601 date-time text; null for anything else.
 
     The offset is honoured and a text without one is read as UTC. ``basic`` also accepts
-    the compact form without separators (``20260325T101112``).
+    the compact form without separators (``20260325T101112``). A pattern test guards a
+    single cast, so the parse stays inside generated code.
     """
-    canonical = F.when(text.rlike(_EXTENDED), _canonical(text, _EXTENDED))
+    extended = F.when(text.rlike(_EXTENDED), text)
     if basic:
-        canonical = canonical.when(text.rlike(_BASIC), _canonical(text, _BASIC))
-    return canonical.try_cast("timestamp")
+        extended = extended.when(text.rlike(_BASIC), F.regexp_replace(text, _BASIC_HEAD, "$1-$2-$3T$4:$5:$6"))
+    zoned = F.when(extended.rlike(_ZONE_TAIL), extended).otherwise(F.concat(extended, F.lit("Z")))
+    return zoned.try_cast("timestamp")
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pulsewire.functions.jsonvals import (any_text_field, field, int_field, is_object, parse_bytes,
-                                         text_field)
+from pulsewire.functions.jsonvals import any_text_of, int_of, parse_bytes, text_of, unpack
 from pulsewire.functions.times import parse_iso8601
 from pulsewire.sources.logs import distinct_records
 
@@ -27,18 +26,26 @@ EVENT_FIELDS = [("id", "int", "bigint"), ("content_id", "text", "string"), ("use
                 ("duration_ms", "int", "int"), ("device", "text", "string"),
                 ("raw_payload", "text", "string")]
 CHANGE_OPS = ["c", "r", "u", "d"]
+# Keys read from a record object and from its payload object.
+ENVELOPE_KEYS = ["payload", "after", "before", "op", "ts_ms", "__deleted", "id"]
+RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
+
+
+def field_names(fields: list) -> list:
+    return [n for n, _, _ in fields]
 
 
 def field_value(row: Column, name: str, reader: str, spark_type: str, strict_text: bool = False) -> Column:
-    """One typed field of a JSON row held as a Variant (null row gives null)."""
+    """One typed field of a row unpacked with ``unpack`` (null row gives null)."""
+    x = row[name]
     if reader == "int":
-        col = int_field(row, name, spark_type)
+        col = int_of(x, spark_type)
     elif reader == "iso":
-        col = parse_iso8601(text_field(row, name))
+        col = parse_iso8601(text_of(x))
     elif strict_text:
-        col = text_field(row, name)
+        col = text_of(x)
     else:
-        col = any_text_field(row, name)
+        col = any_text_of(x)
     return col.cast(spark_type).alias(name)
 
 
@@ -46,29 +53,37 @@ def row_columns(row: Column, fields: list, strict_text: bool = False) -> list:
     return [field_value(row, n, r, t, strict_text) for n, r, t in fields]
 
 
-def envelope(v: Column) -> Column:
-    """The change envelope: ``payload`` when it holds an object, else the record itself."""
-    p = field(v, "payload")
-    return F.when(is_object(p), p).otherwise(v)
+def staged(log: DataFrame, keep: list | None = None) -> DataFrame:
+    """Parse each record once and unpack its top level and its payload once.
+
+    Adds ``_v`` (the value as a Variant, null when not UTF-8 JSON), ``_top`` (the record's
+    envelope keys; null when the value is not an object) and ``_pl`` (the same keys of the
+    payload; null when there is no payload object). Each step is its own projection so
+    later expressions reuse these columns instead of parsing again.
+    """
+    keep = keep or RECORD_COLUMNS
+    d = log.select(*keep, parse_bytes(F.col("value")).alias("_v"))
+    d = d.select(*keep, "_v", unpack(F.col("_v"), ENVELOPE_KEYS).alias("_top"))
+    return d.select(*keep, "_v", "_top", unpack(F.col("_top.payload"), ENVELOPE_KEYS).alias("_pl"))
+
+
+def envelope() -> Column:
+    """The change envelope: the payload object when there is one, else the record."""
+    return F.coalesce(F.col("_pl"), F.col("_top"))
 
 
 def envelope_op(env: Column) -> Column:
     """The envelope's op when it is one of c, r, u, d; else null."""
-    op = text_field(env, "op")
+    op = text_of(env["op"])
     return F.when(op.isin(*CHANGE_OPS), op)
 
 
-def parsed(log: DataFrame) -> DataFrame:
-    """Add ``v``, the record value as a Variant (null when not UTF-8 JSON)."""
-    return log.withColumn("v", parse_bytes(F.col("value")))
-
-
 def key_field(key: Column, spark_type: str) -> Column:
     """The ``id`` of a record key ``{"id": ...}``."""
-    k = parse_bytes(key)
+    k = unpack(parse_bytes(key), ["id"])
     if spark_type == "bigint":
-        return int_field(k, "id", "bigint")
-    return any_text_field(k, "id")
+        return int_of(k["id"], "bigint")
+    return any_text_of(k["id"])
 
 
 def decode_changes(log: DataFrame, fields: list) -> DataFrame:
@@ -78,20 +93,18 @@ def decode_changes(log: DataFrame, fields: list) -> DataFrame:
     The image is ``before`` for a delete and ``after`` otherwise; ``change_ts`` comes from the
     envelope's ``ts_ms``. Each record counts once.
     """
-    env = envelope(F.col("v"))
+    names = field_names(fields)
+    env = envelope()
     op = envelope_op(env)
-    image = F.when(op == "d", field(env, "before")).otherwise(field(env, "after"))
-    image = F.when(is_object(image), image)
-    ts_ms = int_field(env, "ts_ms", "bigint")
-    decoded = (parsed(log)
-               .where(is_object(F.col("v")))
-               .select("topic", "partition", "offset", op.alias("op"),
-                       F.timestamp_millis(ts_ms).alias("change_ts"),
-                       image.alias("image"))
-               .where(F.col("op").isNotNull()))
-    decoded = decoded.select("topic", "partition", "offset", "op", "change_ts",
-                             *row_columns(F.col("image"), fields))
-    return distinct_records(decoded).drop("topic")
+    image = F.when(op == "d", env["before"]).otherwise(env["after"])
+    d = (staged(log).where(F.col("_top").isNotNull())
+         .select("topic", "partition", "offset", op.alias("op"),
+                 F.timestamp_millis(int_of(env["ts_ms"], "bigint")).alias("change_ts"),
+                 image.alias("_image"))
+         .where(F.col("op").isNotNull()))
+    d = d.select("topic", "partition", "offset", "op", "change_ts", unpack(F.col("_image"), names).alias("_row"))
+    d = d.select("topic", "partition", "offset", "op", "change_ts", *row_columns(F.col("_row"), fields))
+    return distinct_records(d).drop("topic")
 
 
 def decode_upserts(log: DataFrame, fields: list, key_type: str = "string") -> DataFrame:
@@ -100,17 +113,16 @@ def decode_upserts(log: DataFrame, fields: list, key_type: str = "string") -> Da
     Otherwise the row is the value's ``after`` when that is an object, else the value itself.
     Values that are not JSON objects are skipped. A delete has null fields apart from the key.
     """
-    v = F.col("v")
-    after = field(v, "after")
-    is_delete = F.col("value").isNull() | (text_field(v, "op") == "d")
-    row = F.when(~is_delete, F.when(is_object(after), after).otherwise(v))
-    decoded = (parsed(log)
-               .where(F.col("value").isNull() | is_object(v))
-               .select("topic", "partition", "offset", is_delete.alias("is_delete"),
-                       key_field(F.col("key"), key_type).alias("key_id"), row.alias("row")))
+    names = field_names(fields)
+    is_delete = F.col("value").isNull() | (text_of(F.col("_top.op")) == "d")
+    d = (staged(log).where(F.col("value").isNull() | F.col("_top").isNotNull())
+         .select("topic", "partition", "offset", is_delete.alias("is_delete"),
+                 key_field(F.col("key"), key_type).alias("key_id"),
+                 F.when(~is_delete, F.coalesce(unpack(F.col("_top.after"), names), unpack(F.col("_v"), names)))
+                 .alias("_row")))
     cols = [F.col("key_id").cast(t).alias("id") if n == "id" else c
-            for c, (n, _, t) in zip(row_columns(F.col("row"), fields), fields)]
-    return distinct_records(decoded.select("topic", "partition", "offset", "is_delete", *cols)).drop("topic")
+            for c, (n, _, t) in zip(row_columns(F.col("_row"), fields), fields)]
+    return distinct_records(d.select("topic", "partition", "offset", "is_delete", *cols)).drop("topic")
 
 
 def decode_flat(log: DataFrame, fields: list) -> DataFrame:
@@ -118,10 +130,11 @@ def decode_flat(log: DataFrame, fields: list) -> DataFrame:
 
     Records whose value is not a JSON object are skipped; an envelope gives null fields.
     """
-    v = F.col("v")
-    decoded = (parsed(log).where(is_object(v))
-               .select("topic", "partition", "offset", *row_columns(v, fields, strict_text=True)))
-    return distinct_records(decoded).drop("topic")
+    names = field_names(fields)
+    d = (log.select("topic", "partition", "offset", unpack(parse_bytes(F.col("value")), names).alias("_row"))
+         .where(F.col("_row").isNotNull()))
+    d = d.select("topic", "partition", "offset", *row_columns(F.col("_row"), fields, strict_text=True))
+    return distinct_records(d).drop("topic")
 
 
 def catalogue_records(content_log: DataFrame) -> DataFrame:
@@ -131,19 +144,18 @@ def catalogue_records(content_log: DataFrame) -> DataFrame:
     the record key, ``is_delete`` for op d or a tombstone, the ``after`` image's fields for
     other ops, the record's ``offset``, ``partition`` and broker ``timestamp``. Each record once.
     """
-    env = envelope(F.col("v"))
+    names = field_names(CONTENT_FIELDS)
+    env = envelope()
     op = envelope_op(env)
     is_delete = F.col("value").isNull() | (op == "d")
-    after = field(env, "after")
-    image = F.when(~is_delete & is_object(after), after)
-    rows = (parsed(content_log)
-            .where(F.col("value").isNull() | (is_object(F.col("v")) & op.isNotNull()))
-            .select("topic", "partition", "offset", "timestamp",
-                    key_field(F.col("key"), "string").alias("key_id"),
-                    op.alias("op"), is_delete.alias("is_delete"), image.alias("image")))
-    rows = rows.select("topic", "partition", "offset", "timestamp", "key_id", "op", "is_delete",
-                       *row_columns(F.col("image"), CONTENT_FIELDS))
-    return distinct_records(rows)
+    d = (staged(content_log)
+         .where(F.col("value").isNull() | (F.col("_top").isNotNull() & op.isNotNull()))
+         .select("topic", "partition", "offset", "timestamp",
+                 key_field(F.col("key"), "string").alias("key_id"), op.alias("op"), is_delete.alias("is_delete"),
+                 F.when(~is_delete, unpack(env["after"], names)).alias("_row")))
+    d = d.select("topic", "partition", "offset", "timestamp", "key_id", "op", "is_delete",
+                 *row_columns(F.col("_row"), CONTENT_FIELDS))
+    return distinct_records(d)
 
 
 def latest_by_key(changes: DataFrame, key: str, order: list, fields: list,

@@ -18,27 +18,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsewire.functions.jsonvals import (any_text_field, bool_text_is_true, field, int_field, is_object,
-                                         json_type, lenient_double_field, parse_bytes, text_field)
+from pulsewire.functions.jsonvals import (any_text_of, int_of, lenient_double_of, parse_bytes, text_of,
+                                         true_text_of, unpack)
 from pulsewire.functions.metrics import engagement_seconds
 from pulsewire.functions.times import epoch_seconds, parse_iso8601
+from pulsewire.operators.changes import EVENT_FIELDS, field_names, staged
 from pulsewire.sources.logs import distinct_records
 
 NORMALIZED_COLUMNS = ["partition", "offset", "id", "content_id", "user_id", "event_type", "duration_ms",
                       "device", "event_ts", "ts_epoch", "engagement_seconds"]
+ROW_KEYS = field_names(EVENT_FIELDS) + ["__deleted"]
 
 
-def unwrap_row(v: Column) -> tuple[Column, Column]:
-    """(row, soft_deleted) of a parsed record by the precedence above; row is null when unusable."""
-    payload = field(v, "payload")
-    after = field(v, "after")
-    p_after = field(payload, "after")
-    has_payload = is_object(v) & payload.isNotNull()
-    soft_deleted = has_payload & bool_text_is_true(field(payload, "__deleted"))
-    row = (F.when(~is_object(v), F.lit(None))
-           .when(has_payload, F.when(is_object(p_after), p_after).when(is_object(payload), payload))
-           .when(is_object(after), after)
-           .otherwise(v))
+def unwrap_row() -> tuple[Column, Column]:
+    """(row, soft_deleted) over ``staged`` columns, by the precedence above.
+
+    ``row`` is the unpacked row struct, null when the record is unusable.
+    """
+    has_payload = F.col("_top").isNotNull() & F.col("_top.payload").isNotNull()
+    soft_deleted = has_payload & true_text_of(F.col("_pl.__deleted"))
+    row = (F.when(F.col("_top").isNull(), F.lit(None))
+           .when(has_payload, F.coalesce(unpack(F.col("_pl.after"), ROW_KEYS), unpack(F.col("_top.payload"), ROW_KEYS)))
+           .otherwise(F.coalesce(unpack(F.col("_top.after"), ROW_KEYS), unpack(F.col("_v"), ROW_KEYS))))
     return row, soft_deleted
 
 
@@ -49,28 +50,23 @@ def normalize_envelopes(log: DataFrame, now_micros: int) -> DataFrame:
     or of ``now`` when the text is missing or unreadable; ``event_ts`` keeps the original
     text. Keeps the record's ``timestamp`` for arrival order. Each record counts once.
     """
-    v = parse_bytes(F.col("value"))
-    row, soft_deleted = unwrap_row(v)
-    rows = (log.select("topic", "partition", "offset", "timestamp", row.alias("row"),
-                       soft_deleted.alias("_del"))
-            .where(F.col("row").isNotNull() & ~F.col("_del")))
-    r = F.col("row")
-    parsed_ts = parse_iso8601(text_field(r, "event_ts"))
-    duration = lenient_double_field(r, "duration_ms")
-    out = rows.select(
-        "topic", "partition", "offset", "timestamp",
-        int_field(r, "id", "bigint").alias("id"),
-        text_field(r, "content_id").alias("content_id"),
-        text_field(r, "user_id").alias("user_id"),
-        text_field(r, "event_type").alias("event_type"),
-        duration.alias("duration_ms"),
-        text_field(r, "device").alias("device"),
-        any_text_field(r, "event_ts").alias("event_ts"),
-        F.coalesce(epoch_seconds(parsed_ts),
+    row, soft_deleted = unwrap_row()
+    rows = (staged(log).select("topic", "partition", "offset", "timestamp", row.alias("_row"),
+                               soft_deleted.alias("_del"))
+            .where(F.col("_row").isNotNull() & ~F.col("_del")))
+    r = F.col("_row")
+    rows = rows.select("topic", "partition", "offset", "timestamp",
+                       int_of(r["id"], "bigint").alias("id"), text_of(r["content_id"]).alias("content_id"),
+                       text_of(r["user_id"]).alias("user_id"), text_of(r["event_type"]).alias("event_type"),
+                       lenient_double_of(r["duration_ms"]).alias("duration_ms"), text_of(r["device"]).alias("device"),
+                       any_text_of(r["event_ts"]).alias("event_ts"),
+                       parse_iso8601(text_of(r["event_ts"])).alias("event_time"))
+    out = rows.where(F.col("content_id").isNotNull() & (F.col("content_id") != "")).select(
+        "topic", "partition", "offset", "timestamp", "id", "content_id", "user_id", "event_type", "duration_ms",
+        "device", "event_ts",
+        F.coalesce(epoch_seconds(F.col("event_time")),
                    F.floor(F.lit(now_micros) / F.lit(1_000_000)).cast("bigint")).alias("ts_epoch"),
-        parsed_ts.alias("event_time"),
-        engagement_seconds(duration).alias("engagement_seconds"),
-    ).where(F.col("content_id").isNotNull() & (F.col("content_id") != ""))
+        "event_time", engagement_seconds(F.col("duration_ms")).alias("engagement_seconds"))
     return distinct_records(out).drop("topic")
 
 
@@ -81,30 +77,35 @@ def outbound_payload(events: DataFrame) -> Column:
                      {"ignoreNullFields": "false"})
 
 
-def envelope_shape(value: Column) -> Column:
-    """Name of a record's envelope shape, first match wins."""
-    v = parse_bytes(value)
-    payload = field(v, "payload")
-    return (F.when(value.isNull(), "null_value")
-            .when(~F.is_valid_utf8(value), "bad_utf8")
-            .when(v.isNull(), "bad_json")
-            .when(~is_object(v), "not_object")
-            .when(payload.isNotNull(),
-                  F.when(~is_object(payload), "payload_invalid")
-                  .when(bool_text_is_true(field(payload, "__deleted")), "payload_deleted")
-                  .when(is_object(field(payload, "after")), "payload_after")
-                  .otherwise("payload_row"))
-            .when(is_object(field(v, "after")), "after")
-            .otherwise("flat"))
-
-
-def undecodable_reason(value: Column) -> Column:
-    """Why a non-null value cannot be read as a JSON object; null when it can."""
-    v = parse_bytes(value)
-    return (F.when(value.isNull(), F.lit(None))
-            .when(~F.is_valid_utf8(value), "bad_utf8")
-            .when(v.isNull(), "bad_json")
-            .when(~is_object(v), "not_object"))
+def envelope_shapes(log: DataFrame) -> DataFrame:
+    """Each record with the name of its envelope shape, first match wins."""
+    d = staged(log, ["topic", "partition", "offset", "value"])
+    value = F.col("value")
+    shape = (F.when(value.isNull(), "null_value")
+             .when(~F.is_valid_utf8(value), "bad_utf8")
+             .when(F.col("_v").isNull(), "bad_json")
+             .when(F.col("_top").isNull(), "not_object")
+             .when(F.col("_top.payload").isNotNull(),
+                   F.when(F.col("_pl").isNull(), "payload_invalid")
+                   .when(true_text_of(F.col("_pl.__deleted")), "payload_deleted")
+                   .when(unpack(F.col("_pl.after"), ["_"]).isNotNull(), "payload_after")
+                   .otherwise("payload_row"))
+             .when(unpack(F.col("_top.after"), ["_"]).isNotNull(), "after")
+             .otherwise("flat"))
+    return d.select("topic", "partition", "offset", shape.alias("shape"))
+
+
+def undecodable(log: DataFrame) -> DataFrame:
+    """Records with a non-null value that cannot be read as a JSON object, with the reason."""
+    d = staged(log, ["topic", "partition", "offset", "value"])
+    value = F.col("value")
+    reason = (F.when(value.isNull(), F.lit(None))
+              .when(~F.is_valid_utf8(value), "bad_utf8")
+              .when(F.col("_v").isNull(), "bad_json")
+              .when(F.col("_top").isNull(), "not_object"))
+    return (d.select("topic", "partition", "offset", reason.alias("reason"),
+                     F.octet_length(value).alias("value_bytes"))
+            .where(F.col("reason").isNotNull()))
 
 
 def render_bytes(b: Column) -> tuple[Column, Column]:
@@ -126,5 +127,3 @@ def inspect_records(log: DataFrame) -> DataFrame:
     return distinct_records(out)
 
 
-__all__ = ["NORMALIZED_COLUMNS", "normalize_envelopes", "outbound_payload", "envelope_shape",
-           "undecodable_reason", "inspect_records", "unwrap_row", "json_type"]

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsewire.operators import leaderboard, lateness
 from pulsewire.operators.changes import content_snapshot
-from pulsewire.operators.envelopes import (NORMALIZED_COLUMNS, envelope_shape, normalize_envelopes,
-                                          outbound_payload)
+from pulsewire.operators.envelopes import NORMALIZED_COLUMNS, envelope_shapes, normalize_envelopes, outbound_payload
 from pulsewire.plans.common import resolve_now
 from pulsewire.session import prepare
 from pulsewire.sources.logs import distinct_records, read_log
@@ -88,7 +87,7 @@ def envelope_shape_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the events topic per envelope shape."""
     prepare(spark)
     log = read_log(spark, folder, "event_log")
-    shapes = distinct_records(log.select("topic", "partition", "offset", envelope_shape(F.col("value")).alias("shape")))
+    shapes = distinct_records(envelope_shapes(log))
     return shapes.groupBy("shape").agg(F.count(F.lit(1)).alias("records"))
 
 
