@@ -33,14 +33,21 @@ ROW_KEYS = field_names(EVENT_FIELDS) + ["__deleted"]
 def unwrap_row() -> tuple[Column, Column]:
     """(row, soft_deleted) over ``staged`` columns, by the precedence above.
 
-    ``row`` is the unpacked row struct, null when the record is unusable.
+    ``row`` is the unpacked row struct, null when the record is unusable. The row's Variant
+    is chosen first with one-key probes, then unpacked once, which keeps the generated
+    code small.
     """
+    def obj(x):
+        return unpack(x, ["_"]).isNotNull()
+
     has_payload = F.col("_top").isNotNull() & F.col("_top.payload").isNotNull()
     soft_deleted = has_payload & true_text_of(F.col("_pl.__deleted"))
-    row = (F.when(F.col("_top").isNull(), F.lit(None))
-           .when(has_payload, F.coalesce(unpack(F.col("_pl.after"), ROW_KEYS), unpack(F.col("_top.payload"), ROW_KEYS)))
-           .otherwise(F.coalesce(unpack(F.col("_top.after"), ROW_KEYS), unpack(F.col("_v"), ROW_KEYS))))
-    return row, soft_deleted
+    chosen = (F.when(F.col("_top").isNull(), F.lit(None))
+              .when(has_payload, F.when(obj(F.col("_pl.after")), F.col("_pl.after"))
+                    .when(F.col("_pl").isNotNull(), F.col("_top.payload")))
+              .when(obj(F.col("_top.after")), F.col("_top.after"))
+              .otherwise(F.col("_v")))
+    return unpack(chosen, ROW_KEYS), soft_deleted
 
 
 def normalize_envelopes(log: DataFrame, now_micros: int) -> DataFrame:
