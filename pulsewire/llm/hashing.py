@@ -15,10 +15,10 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTES = np.random.default_rng(20240229).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
 def utf8(column) -> tuple[np.ndarray, np.ndarray]:
@@ -74,23 +74,24 @@ def span(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((sums[end] - sums[start]) * _power("down", len(sums))[start])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words, and for each document the index of its first word.
-
-    A word is a run of bytes other than space, tab and line or page breaks; A-Z count as a-z.
-    """
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word: a run of bytes, within one document, that ``between`` doesn't mark."""
+    inside = ~between[data]
     cuts = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
-    begins = inside.copy()
+    begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[cuts] = inside[cuts]
-    ends = inside.copy()
     ends[:-1] &= ~inside[1:]
     ends[cuts - 1] = inside[cuts - 1]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return span(prefix_sums(_LOWER[data]), begins, ends), np.searchsorted(begins, offsets)
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, and for each document the index of its first word.
+
+    Space, tab and line or page breaks lie between words; A-Z count as a-z."""
+    begins, ends = word_bounds(data, offsets, SPACES)
+    return span(prefix_sums(LOWER[data]), begins, ends), np.searchsorted(begins, offsets)
 
 
 def shingle_sets(column, width: int) -> list[np.ndarray]:

@@ -9,9 +9,12 @@ so the recursion of the difference-cover algorithm ends after one level:
    same place in both.
 2. *Name the samples.* Each is named by the hash of its next 44 bytes, put together from the
    names of smaller blocks. Sorting the names tells which occur more than once.
-3. *Merge the remaining suffixes.* A string can only be repeated if a repeated sample lies in
-   its first 57 bytes. Those suffixes, sampled or not, are named by all of their ``LENGTH`` bytes.
-4. *Compare neighbours.* In sorted order equal strings stand side by side; all but the earliest
+3. *Recurse on names.* A repeated sample gets a longer name, of the 156 bytes that hold every
+   string with this sample in its first 57 bytes. Where that name occurs earlier, all those
+   strings are repeats. This settles the inside of long passages.
+4. *Merge the remaining suffixes.* The other strings near a repeated sample, sampled or not, are
+   named by all of their ``LENGTH`` bytes.
+5. *Compare neighbours.* In sorted order equal names stand side by side; all but the earliest
    are repeats.
 """
 
@@ -29,6 +32,7 @@ LENGTH = 100
 PERIOD = 57
 COVER = np.array([0, 1, 3, 13, 32, 36, 43, 52])  # each difference modulo 57 occurs in it
 NAMED = LENGTH - PERIOD + 1
+BEFORE = PERIOD - 1  # a string starts at most so far before a sample in its first PERIOD bytes
 REMOVED = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -53,16 +57,35 @@ def _hashes(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, length: i
     return out
 
 
-def _candidates(data: np.ndarray, offsets: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-    """Starts of the strings that have a repeated sample in their first ``PERIOD`` bytes."""
-    near = np.zeros(len(data) + 1, np.int32)
-    doc = np.searchsorted(offsets, repeated, "right") - 1
-    np.add.at(near, np.maximum(repeated - PERIOD + 1, offsets[doc]), 1)
-    np.add.at(near, repeated + 1, -1)
-    near = np.cumsum(near[:-1]) > 0
-    for e, n in zip(offsets[1:], np.diff(offsets)):
-        near[e - min(n, LENGTH - 1):e] = False
-    return np.flatnonzero(near)
+def _near(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which positions lie in one of the ranges from ``starts`` up to and including ``ends``."""
+    edge = np.bincount(starts, minlength=offsets[-1] + 1) - np.bincount(ends + 1, minlength=offsets[-1] + 2)[:-1]
+    return np.cumsum(edge[:-1]) > 0
+
+
+class _Asked:
+    """Strings of one length at given starts, and how their distinct names are asked about."""
+
+    def __init__(self, data, offsets, starts, length, bits):
+        self.offsets, self.starts, self.bits = offsets, starts, bits
+        self.names, self.first, self.back = np.unique(_hashes(data, offsets, starts, length),
+                                                      return_index=True, return_inverse=True)
+        self.order = np.lexsort((self.first, bucket_of(self.names, bits)))
+
+    def question(self, shard, ids) -> pa.Table:
+        doc = np.searchsorted(self.offsets, self.starts[self.first[self.order]], "right") - 1
+
+        def runs(a, b):
+            held, n = np.unique(doc[a:b], return_counts=True)
+            return np.stack([ids[held], n], 1).astype(np.int64).tobytes()
+
+        return ask(shard, self.names[self.order], self.bits, np.uint64, runs)
+
+    def later(self, answers: np.ndarray) -> np.ndarray:
+        """The starts of those that also start earlier."""
+        elsewhere = np.zeros(len(self.names), bool)
+        elsewhere[self.order] = answers > 0
+        return self.starts[elsewhere[self.back] | (self.first[self.back] != np.arange(len(self.starts)))]
 
 
 def _not_earliest(names: np.ndarray, extras: list[bytes]) -> np.ndarray:
@@ -89,7 +112,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns ``id_col``, ``n_bytes``, ``kept`` (the remaining bytes) and ``removed`` (start and
     end of each removed run). Repeats are judged on the texts as given. A null text is empty;
-    texts under 100 bytes are never touched; later copies of a longer text go as a whole."""
+    texts under 100 bytes are never touched; later copies of a longer text go as a whole. Rows
+    without an id are left out; an id that occurs more than once stands for the least of its texts."""
     shards = text_shards(docs, id_col, text_col)
     bits = shards.bits
 
@@ -101,33 +125,37 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _, names, _, n = sampled(*utf8(texts))
         return ask(shard, names, bits, np.uint32, lambda a, b: n[a:b].astype(np.uint32).tobytes())
 
-    def suffixes(data, offsets, again):
-        """The suffixes to be merged: their starts, names, the first suffix of each name, and the
-        order in which the names are asked about."""
+    def contexts(data, offsets, answers):
+        """The repeated samples, and the longer strings around those with enough text on both sides."""
         starts, _, back, _ = sampled(data, offsets)
-        starts = _candidates(data, offsets, starts[again[back] > 1])
-        names, first, back = np.unique(_hashes(data, offsets, starts, LENGTH), return_index=True, return_inverse=True)
-        return starts, names, first, back, np.lexsort((first, bucket_of(names, bits)))
+        starts = starts[answers[0][back] > 1]
+        doc = np.searchsorted(offsets, starts, "right") - 1
+        whole = (starts - BEFORE >= offsets[doc]) & (starts + LENGTH <= offsets[doc + 1])
+        return starts, offsets[doc], _Asked(data, offsets, starts[whole] - BEFORE, BEFORE + LENGTH, bits)
+
+    def suffixes(data, offsets, answers):
+        """Which positions are settled as repeats, and the suffixes that remain to be merged."""
+        samples, floor, longer = contexts(data, offsets, answers)
+        settled = longer.later(answers[1])
+        settled = _near(offsets, settled, settled + BEFORE)
+        open_ = _near(offsets, np.maximum(samples - BEFORE, floor), samples) & ~settled
+        for end, n in zip(offsets[1:], np.diff(offsets)):
+            open_[end - min(n, LENGTH - 1):end] = False
+        return settled, _Asked(data, offsets, np.flatnonzero(open_), LENGTH, bits)
+
+    def ask_contexts(shard, ids, texts, answers):
+        return contexts(*utf8(texts), answers)[2].question(shard, ids)
 
     def ask_suffixes(shard, ids, texts, answers):
-        data, offsets = utf8(texts)
-        starts, names, first, _, order = suffixes(data, offsets, answers[0])
-        doc = np.searchsorted(offsets, starts[first[order]], "right") - 1
-
-        def runs(a, b):
-            held, n = np.unique(doc[a:b], return_counts=True)
-            return np.stack([ids[held], n], 1).astype(np.int64).tobytes()
-
-        return ask(shard, names[order], bits, np.uint64, runs)
+        return suffixes(*utf8(texts), answers)[1].question(shard, ids)
 
     def cut(shard, ids, texts, answers, later):
         data, offsets = utf8(texts)
         lengths = np.diff(offsets)
         own, own_offsets = utf8(texts.filter(pa.array(~later)))
-        starts, _, first, back, order = suffixes(own, own_offsets, answers[0])
-        repeated = np.zeros(len(first), bool)
-        repeated[order] = answers[1] > 0
-        starts = starts[repeated[back] | (first[back] != np.arange(len(starts)))]
+        settled, merged = suffixes(own, own_offsets, answers)
+        settled[merged.later(answers[2])] = True
+        starts = np.flatnonzero(settled)
         edges = np.searchsorted(starts, own_offsets)
         kept, removed, k = [], [], 0
         for d, copy in enumerate(later):
@@ -146,8 +174,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          "kept": pa.array(kept, pa.binary()), "removed": pa.array(removed, REMOVED)})
 
     samples = answer(shards.visit(shards.notes(), ask_samples, QUESTION), count_all, np.uint32)
-    merged = answer(shards.visit(shards.notes(samples), ask_suffixes, QUESTION), _not_earliest, np.uint64)
-    return (shards.visit(shards.notes(samples, merged), cut, "id bigint, n_bytes bigint, kept binary, "
+    longer = answer(shards.visit(shards.notes(samples), ask_contexts, QUESTION), _not_earliest, np.uint64)
+    merged = answer(shards.visit(shards.notes(samples, longer), ask_suffixes, QUESTION), _not_earliest, np.uint64)
+    return (shards.visit(shards.notes(samples, longer, merged), cut, "id bigint, n_bytes bigint, kept binary, "
                          "removed array<struct<start: bigint, end: bigint>>", copies=True)
             .withColumnRenamed("id", id_col))
 

@@ -27,11 +27,12 @@ COPY = -1  # in notes: the bucket that marks later copies of a text
 @dataclass
 class Shards:
     """``rows``: shard, id, text. ``copies``: id, first (the least id of the same text) of each
-    later copy. ``bits``: how many leading bits of a hash name its bucket. ``count``: of shards."""
+    later copy. ``bits``: how many leading bits of a hash name its bucket. ``count``: of shards. ``rounds``: of answers, at most."""
     rows: DataFrame
     copies: DataFrame
     bits: int
     count: int
+    rounds: int = 3
 
     def notes(self, *answers: DataFrame) -> DataFrame:
         """What is sent to the shards: the later copies they hold, and one or more rounds of answers."""
@@ -48,14 +49,18 @@ class Shards:
         ``ids`` and ``texts`` hold the first document of each distinct text, by ascending id;
         ``answers`` those of each round, in the order of the names asked about. With ``copies`` all documents are given, and as
         a last argument which of them are later copies."""
-        bits = self.bits
+        bits, rounds = self.bits, self.rounds
 
         def one(key, left: pa.Table, right: pa.Table) -> pa.Table:
             buckets = right["bucket"].to_numpy()
             payloads = sorted((b, p) for b, p in zip(buckets.tolist(), right["payload"].to_pylist()) if b != COPY)
-            answers = [np.frombuffer(b"".join(p for b, p in payloads if b >> bits == k), np.uint8) for k in range(2)]
+            answers = [np.frombuffer(b"".join(p for b, p in payloads if b >> bits == k), np.uint8) for k in range(rounds)]
             ids = left["id"].to_numpy()
             order = np.argsort(ids, kind="stable")
+            if (ids[order[1:]] == ids[order[:-1]]).any():
+                texts = left["text"].to_pylist()
+                order = np.array(sorted(range(len(ids)), key=lambda k: (ids[k], texts[k])))
+                order = order[np.diff(ids[order], prepend=ids[order[0]] - 1) != 0]
             later = np.isin(ids[order], right["copy"].filter(pa.array(buckets == COPY)).to_numpy())
             if not copies:
                 order = order[~later]
@@ -70,14 +75,18 @@ def _shard(column, count: int):
 
 
 def text_shards(docs: DataFrame, id_col: str, text_col: str) -> Shards:
-    """Deal documents into shards and find the copies of equal texts. A null text is empty."""
-    slim = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    """Deal documents into shards and find the copies of equal texts.
+
+    A null text is empty. Rows without an id are left out; an id that occurs more than once stands
+    for one document, with the least of its texts."""
+    slim = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
+                       ).where("id is not null")
     size = slim.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     count = -(-size // SHARD_BYTES)
     bits = max(0, int(size // BUCKET_BYTES).bit_length())
     named = slim.select("id", F.md5("text").alias("name"))
     firsts = named.groupBy("name").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = named.join(firsts, "name").where("id <> first").select("id", "first")
+    copies = named.join(firsts, "name").where("id <> first").groupBy("id").agg(F.min("first").alias("first"))
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-count // 4))
     rows = slim.select(_shard("id", count).alias("shard"), "id", "text").repartition(tasks, "shard")
     return Shards(rows, copies, bits, count)

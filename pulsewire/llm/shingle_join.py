@@ -117,7 +117,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns ``id_col``, ``n_shingles`` (size of the set) and ``component_id``: the least id
     reachable over links, the document's own included. Texts without words (null, empty, only
-    spaces) have no shingles and stay alone. Equal texts always share a component."""
+    spaces) have no shingles and stay alone. Rows without an id are left out; an id that occurs
+    more than once gets one row, for the least of its texts."""
     indexed, copies = _indexed(docs, id_col, text_col, width, percent, frequent_from)
     sets = indexed.where("names is not null").select("id", "size", "names")
     entries = indexed.select("id", "size", F.explode("entries").alias("entry"))

@@ -34,5 +34,12 @@ def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_missing_and_repeated_ids(spark):
+    text = prose("ids", 40)
+    rows = [(None, text), (1, text), (1, text), (2, text), (2, text), (3, text + "!"), (3, "~")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == [(1, text), (2, ""), (3, "!")]
+
+
 def test_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))

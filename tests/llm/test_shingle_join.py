@@ -42,6 +42,12 @@ def test_empty_table(spark):
     assert similar_documents(df).collect() == []
 
 
+def test_missing_and_repeated_ids(spark):
+    rows = [(None, "a b"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "x"), (3, "y"), (4, "Y"), (2, "z")]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 1), (2, 2, 1), (3, 1, 3), (4, 1, 4)]
+
+
 def test_sets_of_frequent_shingles_share_an_entry():
     rng = np.random.default_rng(1)
     for size in [1, 2, 3, 4, 5, 8, 17, 18, 23, 24, 25, 31, 33, 60, 200]:
