@@ -1,8 +1,8 @@
 """Document fingerprints by order min-hash: alike when texts share passages in the same order.
 
 A text's *k-mers* are its runs of ``KMER`` words, each numbered by its occurrence so that repeats
-count. A hash deals them into ``SLOTS`` slots; each slot keeps its ``KEPT`` smallest, puts them
-back into text order and hashes them together. Moving passages around changes the slots, as it
+count. The first bits of a hash deal them into ``SLOTS`` slots; each slot keeps its ``KEPT``
+smallest, puts them back into text order and hashes them together. Moving passages around changes the slots, as it
 changes the edit distance, while a plain min-hash would not notice.
 
 Everything here is a column expression. Each step is a column of its own, because an expression
@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 from pulsewire.llm.components import stored
 
 KMER, SLOTS, KEPT = 3, 32, 2
+REST = 64 - (SLOTS - 1).bit_length()  # bits of a hash after the slot's
+SORTED = 16 * SLOTS  # of a long text, about so many k-mers with small hashes are sorted at first
 WIDTH = 8  # hex digits of a slot
 EMPTY = "-" * WIDTH
 NEIGHBOUR_ROWS = 10_000
 
 # How often the k-mer at place i of the sorted ones occurs before it: the farthest equal one,
 # found by trying steps from large to small.
-_OCCURRENCE = """
-transform(_sorted, (x, i) -> struct(x.name as name, x.at as at, if(i = 0 or _sorted[i - 1].name <> x.name, 0,
-  aggregate(sequence(0, 30), 0, (n, b) -> if(i - n - shiftleft(1, 30 - b) >= 0
-    and get(_sorted, i - n - shiftleft(1, 30 - b)).name = x.name, n + shiftleft(1, 30 - b), n))) as nth))"""
+_OCCURRENCE = """if(i = 0 or _sorted[i - 1].name <> x.name, 0L, aggregate(sequence(0, 30), 0L, (n, b) ->
+  if(i - n - shiftleft(1, 30 - b) >= 0 and get(_sorted, cast(i - n - shiftleft(1, 30 - b) as int)).name = x.name,
+    n + shiftleft(1, 30 - b), n)))"""
+
+
+def _least(dealt: str) -> Column:
+    """The ``KEPT`` smallest of each slot, from an array sorted by hash."""
+    return F.expr(f"filter({dealt}, (x, i) -> i < {KEPT} or shiftright({dealt}[i - {KEPT}].h, {REST}) <> shiftright(x.h, {REST}))")
 
 
 def with_fingerprint(df: DataFrame, text_col: str, out: str) -> DataFrame:
@@ -35,23 +41,27 @@ def with_fingerprint(df: DataFrame, text_col: str, out: str) -> DataFrame:
     Null and empty texts have only dashes. Texts shorter than a k-mer count as one k-mer."""
     names = list(df.columns)
     steps = {
-        "_words": F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"\s+", " ")), " "),
-        "_names": F.expr(f"if(_words[0] = '', array(), transform(sequence(0, greatest(size(_words) - {KMER}, 0)), "
+        "_words": F.array_remove(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"\s+"), ""),
+        "_names": F.expr(f"if(size(_words) = 0, array(), transform(sequence(0, greatest(size(_words) - {KMER}, 0)), "
                          f"i -> xxhash64(slice(_words, i + 1, {KMER}))))"),
         "_sorted": F.expr("if(size(array_distinct(_names)) = size(_names), null, "
                           "array_sort(transform(_names, (x, i) -> struct(x as name, i as at))))"),
-        "_nth": F.expr(f"if(_sorted is null, transform(_names, (x, i) -> struct(x as name, i as at, 0 as nth)), {_OCCURRENCE})"),
-        "_dealt": F.expr(f"array_sort(transform(transform(_nth, x -> struct(xxhash64(x.name, x.nth) as h, x.at as at)), "
-                         f"x -> struct(pmod(x.h, {SLOTS}) as slot, x.h as h, x.at as at)))"),
-        "_least": F.expr(f"filter(_dealt, (x, i) -> i < {KEPT} or _dealt[i - {KEPT}].slot <> x.slot)"),
-        out: F.expr(f"""array_join(transform(sequence(0, {SLOTS - 1}), s -> coalesce(
-            right(hex(nullif(xxhash64(transform(array_sort(transform(filter(_least, x -> x.slot = s),
+        "_all": F.expr("if(_sorted is null, transform(_names, (x, i) -> struct(xxhash64(x, 0L) as h, i as at)), "
+                       f"transform(_sorted, (x, i) -> struct(xxhash64(x.name, {_OCCURRENCE}) as h, x.at as at)))"),
+        "_few": F.expr(f"if(size(_all) <= {2 * SORTED}, array_sort(_all), array_sort(filter(_all, x -> "
+                       f"(x.h & {(1 << REST) - 1}L) < {float(SORTED << REST)}D / size(_all))))"),
+        "_some": _least("_few"),
+        # Should a slot of a long text have too few small hashes, all are sorted after all.
+        "_dealt": F.expr(f"if(size(_all) <= {2 * SORTED} or size(_some) = {SLOTS * KEPT}, _some, array_sort(_all))"),
+        "_least": _least("_dealt"),
+        out: F.expr(f"""array_join(transform(sequence({-SLOTS // 2}, {SLOTS // 2 - 1}), s -> coalesce(
+            right(hex(nullif(xxhash64(transform(array_sort(transform(filter(_least, x -> shiftright(x.h, {REST}) = s),
               x -> struct(x.at as at, x.h as h))), x -> x.h)), xxhash64(array()))), {WIDTH}), '{EMPTY}')), '')"""),
     }
     carried = list(names)
     for name, step in steps.items():
-        # A later step still needs the two columns before it.
-        df = df.select(*carried, *[c for c in df.columns if c.startswith("_") and c not in names][-2:], step.alias(name))
+        # A step needs the last few before it at most.
+        df = df.select(*carried, *[c for c in df.columns if c.startswith("_") and c not in names][-3:], step.alias(name))
     return df.select(*names, out)
 
 
@@ -88,7 +98,8 @@ def with_spliced_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     A row without id has no next document and just loses its last third. If an id occurs more than
     once, the least beginning counts for its neighbour."""
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    every = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = every.where("id is not null")  # the same rows in both joins, so that they cross the network once
     order = next_ids(rows.select("id"))
     third = F.floor(F.char_length("text") / 3).cast("int")
     asked = (rows.groupBy("id").agg(F.max(third).alias("need")).join(order, "id")
@@ -96,9 +107,11 @@ def with_spliced_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     heads = (rows.join(asked, rows.id == asked.next).select("for", F.expr("left(text, need)").alias("head"))
              .groupBy("for").agg(F.min("head").alias("head")))
     order = order.select(F.col("id").alias("for"), "next")
-    return (rows.join(heads.join(order, "for"), F.col("id") == F.col("for"), "left")
-            .select("id", "text", "next", F.concat(F.left("text", F.char_length("text") - third),
-                                                   F.left(F.coalesce("head", F.lit("")), third)).alias("edited")))
+    spliced = rows.join(heads.join(order, "for"), F.col("id") == F.col("for")).select(
+        "id", "text", "next", F.concat(F.left("text", F.char_length("text") - third), F.left("head", third)).alias("edited"))
+    return spliced.unionByName(every.where("id is null").select(
+        "id", "text", F.lit(None).cast("bigint").alias("next"),
+        F.left("text", F.char_length("text") - third).alias("edited")))
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
