@@ -26,6 +26,7 @@ from pulsewire.llm.shards import QUESTION, answer, ask, count_all, text_shards
 
 WIDTH, PERCENT, FREQUENT_FROM = 5, 75, 128
 PAIRS_UP_TO = 24  # so many frequent shingles are indexed in all pairs, more of them in groups
+GROUPS = 40
 
 
 def least_overlap(size, percent: int):
@@ -34,11 +35,15 @@ def least_overlap(size, percent: int):
 
 
 def _groups(frequent: np.ndarray, parts: int) -> np.ndarray:
-    """One entry for each of ``parts`` groups that ``frequent`` fills, from all its members.
+    """Entries for the groups into which a hash deals ``frequent``: one to two in a group.
 
-    A shingle in one set only spoils one group. With as many groups as shingles and at most a
-    quarter of the union differing, all groups are spoiled with a chance below 1e-12."""
+    ``parts``: the number of groups, a power of two. A shingle in
+    one set only spoils one group, so two sets that differ in a quarter of their union agree on
+    nearly half of the groups; the first ``GROUPS`` all differ with a chance below 1e-10."""
     part = mix(frequent + np.uint64(1)) % np.uint64(parts)
+    frequent, part = frequent[part < GROUPS], part[part < GROUPS]
+    if not len(part):
+        return frequent
     order = np.argsort(part, kind="stable")
     cuts = np.flatnonzero(np.diff(part[order], prepend=np.uint64(parts)))
     return mix(np.add.reduceat(mix(frequent[order]), cuts) + part[order][cuts] * np.uint64(parts))
@@ -64,7 +69,8 @@ def index_entries(names: np.ndarray, counts: np.ndarray, percent: int, frequent_
         entries.append(mix(low * np.uint64(3) + mix(high)))
     most = f * 100 // percent  # a partner may have so many
     if most > PAIRS_UP_TO:
-        entries += [_groups(frequent, n) for n in {1 << (f - 1).bit_length(), 1 << (most - 1).bit_length()}]
+        # For partners of either size, as the number of groups follows from it.
+        entries += [_groups(frequent, n) for n in {1 << (k - 1).bit_length() - 1 for k in (f, most)}]
     return np.concatenate(entries)
 
 
@@ -85,12 +91,13 @@ def _indexed(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
         entries = [index_entries(s, counts[np.searchsorted(names, s)], percent, frequent_from) if len(s) else s
                    for s in sets]
         return pa.table({"id": pa.array(ids, pa.int64()), "size": pa.array([len(s) for s in sets], pa.int64()),
+                         "common": pa.array([counts[np.searchsorted(names, s)].mean() if len(s) else 0.0 for s in sets]),
                          "entries": pa.array([e.view(np.int64) for e in entries], pa.list_(pa.int64())),
                          "names": pa.array([s.tobytes() if len(e) else None for s, e in zip(sets, entries)], pa.binary())})
 
     counted = answer(shards.visit(shards.notes(), count, QUESTION), count_all, np.uint32)
     return (stored(shards.visit(shards.notes(counted), index,
-                                "id bigint, size bigint, entries array<bigint>, names binary"), "shingles"),
+                                "id bigint, size bigint, common double, entries array<bigint>, names binary"), "shingles"),
             shards.copies)
 
 
@@ -121,13 +128,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     more than once gets one row, for the least of its texts."""
     indexed, copies = _indexed(docs, id_col, text_col, width, percent, frequent_from)
     sets = indexed.where("names is not null").select("id", "size", "names")
-    entries = indexed.select("id", "size", F.explode("entries").alias("entry"))
-    hubs = entries.groupBy("entry").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = stored(entries.join(hubs.select("entry", "hub"), "entry"), "entries")
+    entries = indexed.select("id", "size", "common", F.explode("entries").alias("entry"))
+    # The member with the most common shingles is the one most likely to be like all others.
+    hubs = (entries.groupBy("entry").agg(F.max(F.struct("common", -F.col("id"))).alias("top"), F.count("*").alias("n"))
+            .where("n > 1").select("entry", (-F.col("top.col2")).alias("hub")))
+    members = stored(entries.drop("common").join(hubs, "entry"), "entries")
     alike = f"least(size, other) * 100 >= {percent} * greatest(size, other)"
     stars = (members.where("id <> hub").select("id", "size", "hub").distinct()
              .join(sets.select(F.col("id").alias("hub"), F.col("size").alias("other")), "hub").where(alike)
-             .select(F.col("hub").alias("a"), F.col("id").alias("b")))
+             .select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct())
     links = stored(_links(stars, sets, percent), "links")
     groups = components(links)
 
