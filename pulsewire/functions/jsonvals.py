@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 
 def parse_text(text: Column) -> Column:
-    """Variant of JSON text, or null when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Variant of JSON text, or null when the text is not JSON.
+
+    The parser stops after the first value. As an element of an array that goes on with a
+    marker, a text with anything after its value does not parse to that value and the marker.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+    return F.when(F.to_json(F.try_variant_get(listed, "$[1]", "variant")) == '"~end~"', F.try_parse_json(text))
 
 
 def parse_bytes(raw: Column) -> Column:
     """Variant of UTF-8 JSON bytes; null for null, invalid UTF-8 or invalid JSON."""
-    return F.when(F.is_valid_utf8(raw), F.try_parse_json(raw.cast("string")))
+    return F.when(F.is_valid_utf8(raw), parse_text(raw.cast("string")))
 
 
 def json_type(v: Column) -> Column:
@@ -79,8 +84,9 @@ def lenient_double_field(v: Column, name: str) -> Column:
     x = field(v, name)
     t = json_type(x)
     is_number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL") | (t == "FLOAT")
+    text = F.trim(F.when(t == "STRING", F.try_variant_get(x, "$", "string")))
     return (F.when(is_number, F.try_variant_get(x, "$", "double"))
-            .when(t == "STRING", F.trim(F.variant_get(x, "$", "string")).try_cast("double")))
+            .when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double")))
 
 
 def integer_text(text: Column, spark_type: str = "int") -> Column:
@@ -118,8 +124,9 @@ def lenient_double_of(x: Column) -> Column:
     """A JSON number, or text that reads as a number, as double; anything else null."""
     t = json_type(x)
     is_number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL") | (t == "FLOAT")
+    text = F.trim(F.when(t == "STRING", F.try_variant_get(x, "$", "string")))
     return (F.when(is_number, F.try_variant_get(x, "$", "double"))
-            .when(t == "STRING", F.trim(F.variant_get(x, "$", "string")).try_cast("double")))
+            .when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double")))
 
 
 def true_text_of(x: Column) -> Column:

@@ -28,6 +28,7 @@ def parse_iso8601(text: Column, basic: bool = True) -> Column:
     extended = F.when(text.rlike(_EXTENDED), text)
     if basic:
         extended = extended.when(text.rlike(_BASIC), F.regexp_replace(text, _BASIC_HEAD, "$1-$2-$3T$4:$5:$6"))
+    extended = F.regexp_replace(extended, r"(T[0-9]{2}:[0-9]{2}):?(?![0-9:])", "$1:00")  # seconds may be left out
     zoned = F.when(extended.rlike(_ZONE_TAIL), extended).otherwise(F.concat(extended, F.lit("Z")))
     return zoned.try_cast("timestamp")
 

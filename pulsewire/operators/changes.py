@@ -114,7 +114,7 @@ def decode_upserts(log: DataFrame, fields: list, key_type: str = "string") -> Da
     Values that are not JSON objects are skipped. A delete has null fields apart from the key.
     """
     names = field_names(fields)
-    is_delete = F.col("value").isNull() | (text_of(F.col("_top.op")) == "d")
+    is_delete = F.coalesce(F.col("value").isNull() | (envelope_op(envelope()) == "d"), F.lit(False))
     d = (staged(log).where(F.col("value").isNull() | F.col("_top").isNotNull())
          .select("topic", "partition", "offset", is_delete.alias("is_delete"),
                  key_field(F.col("key"), key_type).alias("key_id"),

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Java leaves longer generated methods uncompiled; Spark then runs the operators one by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -44,7 +46,7 @@ def build_session(master: str = "local[*]", app_name: str = "pulsewire",
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings the jobs depend on to an existing session."""
-    for key in ("spark.sql.variant.allowDuplicateKeys",):
+    for key in ("spark.sql.variant.allowDuplicateKeys", "spark.sql.codegen.hugeMethodLimit"):
         if spark.conf.get(key, None) != SESSION_SETTINGS[key]:
             spark.conf.set(key, SESSION_SETTINGS[key])
     return spark

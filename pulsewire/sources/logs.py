@@ -47,13 +47,13 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
-def drop_redelivered(stream: DataFrame, within: str = "20 minutes") -> DataFrame:
-    """Drop redelivered copies of records in a stream.
+def drop_redelivered(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies of records in a stream, however late they or others arrive.
 
-    Copies share topic, partition, offset and broker timestamp, so a watermark on the
-    broker timestamp bounds the state to the records of the last ``within``.
+    The state holds the identity of every record seen: no watermark bounds it, since a partition
+    that lags behind the others must not lose records. Keep it in a state store on disk.
     """
-    return stream.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(RECORD_ID)
+    return stream.dropDuplicates(RECORD_ID)
 
 
 def with_arrival_key(df: DataFrame) -> DataFrame:
