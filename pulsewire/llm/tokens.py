@@ -21,7 +21,7 @@ from pulsewire.llm.hashing import prefix_sums, slices, span, utf8
 SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 @lru_cache(1)
