@@ -10,7 +10,10 @@ within a short prefix of that order, so
 
 A shingle found in one document only has no partner and is not indexed. Documents that share
 an index entry are compared exactly. Within an entry, everyone is compared with one member
-first; after that, only members that are not yet in the same component are compared.
+first; after that, only members that are not yet in the same component are compared, and of
+these only pairs whose *sketches* leave room for a link. A sketch holds, for each of
+``SKETCH_BITS`` classes of shingles, whether the set has an odd number of them: two sets differ
+in at least as many shingles as their sketches differ in bits.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from pulsewire.llm.shards import QUESTION, answer, ask, count_all, text_shards
 WIDTH, PERCENT, FREQUENT_FROM = 5, 75, 128
 PAIRS_UP_TO = 24  # so many frequent shingles are indexed in all pairs, more of them in groups
 GROUPS = 40
+SKETCH_BITS = 512
+SKETCH = [f"bits{k}" for k in range(SKETCH_BITS // 64)]
 
 
 def least_overlap(size, percent: int):
@@ -49,11 +54,30 @@ def _groups(frequent: np.ndarray, parts: int) -> np.ndarray:
     return mix(np.add.reduceat(mix(frequent[order]), cuts) + part[order][cuts] * np.uint64(parts))
 
 
+def sketch(names: np.ndarray) -> np.ndarray:
+    """Whether the set has an odd number of shingles of each class, packed into signed 64-bit words."""
+    odd = np.bincount((mix(names) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_link(percent: int):
+    """A condition on two rows ``l`` and ``r``: nothing in sizes and sketches rules a link out.
+
+    Linked sets differ in at most (100 - percent) / (100 + percent) of the sum of their sizes, and share
+    only shingles that more than one document has (``shared``)."""
+    total = F.col("l.size") + F.col("r.size")
+    differ = sum((F.bit_count(F.col(f"l.{b}").bitwiseXOR(F.col(f"r.{b}"))) for b in SKETCH), F.lit(0))
+    return ((F.least("l.shared", "r.shared") * (100 + percent) >= total * percent)
+            & (differ * (100 + percent) <= total * (100 - percent)))
+
+
 def index_entries(names: np.ndarray, counts: np.ndarray, percent: int, frequent_from: int) -> np.ndarray:
     """The entries under which a set is indexed. ``counts``: in how many documents each is."""
     order = np.lexsort((names, counts))
     names, counts = names[order], counts[order]
     need = least_overlap(len(names), percent)
+    if (counts > 1).sum() < need:  # no partner can share enough
+        return names[:0]
     head = slice(0, len(names) - need + 1)
     rare = names[head][(counts[head] > 1) & (counts[head] < frequent_from)]
     frequent = names[counts >= frequent_from]
@@ -87,17 +111,20 @@ def _indexed(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
     def index(shard, ids, texts, answers):
         sets = shingle_sets(texts, width)
         names = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64))
-        counts = answers[0]
-        entries = [index_entries(s, counts[np.searchsorted(names, s)], percent, frequent_from) if len(s) else s
-                   for s in sets]
+        counts = [answers[0][np.searchsorted(names, s)] for s in sets]
+        entries = [index_entries(s, c, percent, frequent_from) if len(s) else s for s, c in zip(sets, counts)]
+        sketches = np.array([sketch(s) for s in sets], np.int64).reshape(len(sets), len(SKETCH))
         return pa.table({"id": pa.array(ids, pa.int64()), "size": pa.array([len(s) for s in sets], pa.int64()),
-                         "common": pa.array([counts[np.searchsorted(names, s)].mean() if len(s) else 0.0 for s in sets]),
+                         "shared": pa.array([int((c > 1).sum()) for c in counts], pa.int64()),
+                         "common": pa.array([c.mean() if len(c) else 0.0 for c in counts], pa.float64()),
                          "entries": pa.array([e.view(np.int64) for e in entries], pa.list_(pa.int64())),
-                         "names": pa.array([s.tobytes() if len(e) else None for s, e in zip(sets, entries)], pa.binary())})
+                         "names": pa.array([s.tobytes() if len(e) else None for s, e in zip(sets, entries)], pa.binary()),
+                         **{b: pa.array(sketches[:, k]) for k, b in enumerate(SKETCH)}})
 
     counted = answer(shards.visit(shards.notes(), count, QUESTION), count_all, np.uint32)
     return (stored(shards.visit(shards.notes(counted), index,
-                                "id bigint, size bigint, common double, entries array<bigint>, names binary"), "shingles"),
+                                "id bigint, size bigint, shared bigint, common double, entries array<bigint>, names binary, "
+                                + ", ".join(f"{b} bigint" for b in SKETCH)), "shingles"),
             shards.copies)
 
 
@@ -141,13 +168,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = components(links)
 
     grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "entry", "id", "size", F.coalesce("component", "id").alias("component"))
+        "entry", "id", F.coalesce("component", "id").alias("component"))
     open_entries = (grouped.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low < high").select("entry"))
-    unsettled = grouped.join(open_entries, "entry")
+    unsettled = stored(grouped.join(open_entries, "entry")
+                       .join(indexed.where("names is not null").select("id", "size", "shared", *SKETCH), "id"), "unsettled")
     pairs = (unsettled.alias("l").join(unsettled.alias("r"), "entry")
-             .where("l.id < r.id and l.component <> r.component and least(l.size, r.size) * 100 >= "
-                    f"{percent} * greatest(l.size, r.size)")
+             .where("l.id < r.id and l.component <> r.component").where(may_link(percent))
              .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
     more = stored(_links(pairs.join(stars, ["a", "b"], "left_anti"), sets, percent), "links")
     groups = components(groups.where("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
