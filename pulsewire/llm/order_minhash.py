@@ -43,20 +43,24 @@ def with_fingerprint(df: DataFrame, text_col: str, out: str) -> DataFrame:
     steps = {
         "_words": F.array_remove(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"\s+"), ""),
         "_names": F.expr(f"if(size(_words) = 0, array(), transform(sequence(0, greatest(size(_words) - {KMER}, 0)), "
-                         f"i -> xxhash64(slice(_words, i + 1, {KMER}))))"),
+                         f"i -> xxhash64({', '.join(f'get(_words, i + {k})' for k in range(KMER))})))"),
         "_sorted": F.expr("if(size(array_distinct(_names)) = size(_names), null, "
-                          "array_sort(transform(_names, (x, i) -> struct(x as name, i as at))))"),
+                          "sort_array(transform(_names, (x, i) -> struct(x as name, i as at))))"),
         "_all": F.expr("if(_sorted is null, transform(_names, (x, i) -> struct(xxhash64(x, 0L) as h, i as at)), "
                        f"transform(_sorted, (x, i) -> struct(xxhash64(x.name, {_OCCURRENCE}) as h, x.at as at)))"),
-        "_few": F.expr(f"if(size(_all) <= {2 * SORTED}, array_sort(_all), array_sort(filter(_all, x -> "
+        "_few": F.expr(f"if(size(_all) <= {2 * SORTED}, sort_array(_all), sort_array(filter(_all, x -> "
                        f"(x.h & {(1 << REST) - 1}L) < {float(SORTED << REST)}D / size(_all))))"),
         "_some": _least("_few"),
         # Should a slot of a long text have too few small hashes, all are sorted after all.
-        "_dealt": F.expr(f"if(size(_all) <= {2 * SORTED} or size(_some) = {SLOTS * KEPT}, _some, array_sort(_all))"),
+        "_dealt": F.expr(f"if(size(_all) <= {2 * SORTED} or size(_some) = {SLOTS * KEPT}, _some, sort_array(_all))"),
         "_least": _least("_dealt"),
-        out: F.expr(f"""array_join(transform(sequence({-SLOTS // 2}, {SLOTS // 2 - 1}), s -> coalesce(
-            right(hex(nullif(xxhash64(transform(array_sort(transform(filter(_least, x -> shiftright(x.h, {REST}) = s),
-              x -> struct(x.at as at, x.h as h))), x -> x.h)), xxhash64(array()))), {WIDTH}), '{EMPTY}')), '')"""),
+        "_slots": F.expr(f"transform(_least, x -> cast(shiftright(x.h, {REST}) as int))"),
+        # The last k-mer of a slot writes its digits; the first one, dashes for unused slots before it.
+        out: F.rpad(F.expr(f"""array_join(transform(_least, (x, i) -> concat(
+            repeat('{EMPTY}', _slots[i] - coalesce(get(_slots, i - 1), {-SLOTS // 2 - 1}) - 1),
+            if(get(_slots, i + 1) = _slots[i], '', right(hex(xxhash64(transform(sort_array(transform(
+              filter(slice(_least, greatest(i + 2 - {KEPT}, 1), least({KEPT}, i + 1)), y -> shiftright(y.h, {REST}) = _slots[i]),
+              y -> struct(y.at as at, y.h as h))), y -> y.h))), {WIDTH})))), '')"""), SLOTS * WIDTH, "-"),
     }
     carried = list(names)
     for name, step in steps.items():
