@@ -4,8 +4,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pulsewire.llm.shingle_join import index_entries, similar_documents
+from pulsewire.llm.shingle_join import SKETCH, index_entries, may_link, similar_documents, sketch
 
 
 def shingles(text):
@@ -59,3 +60,19 @@ def test_sets_of_frequent_shingles_share_an_entry():
             a, b = np.sort(order[k:]), np.sort(order[:size - (lose - k)])
             entries = [index_entries(x, np.full(len(x), 200), 75, 128) for x in (a, b)]
             assert len(np.intersect1d(*entries))
+
+
+def test_sketches_rule_out_no_link_and_most_others(spark):
+    rng, rows = np.random.default_rng(2), []
+    for size in [1, 4, 9, 40, 150, 3000]:
+        for apart in [0.0, 0.1, 0.25, 0.4]:
+            union = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            lose = int(len(union) * apart)
+            a, b = union[lose // 2:], union[:len(union) - (lose - lose // 2)]
+            rows.append([apart, size] + [x for s in (a, b) for x in [len(s), len(s), *sketch(s).tolist()]])
+    fields = ["size", "shared", *SKETCH]
+    df = spark.createDataFrame(rows, ["apart", "n", *[f"{side}_{f}" for side in "lr" for f in fields]])
+    sides = [F.struct(*[F.col(f"{side}_{f}").alias(f) for f in fields]).alias(side) for side in "lr"]
+    found = {(r.apart, r.n): r.ok for r in df.select("apart", "n", *sides).select("apart", "n", may_link(75).alias("ok")).collect()}
+    assert all(ok for (apart, _), ok in found.items() if apart <= 0.25)
+    assert not found[0.4, 150]
