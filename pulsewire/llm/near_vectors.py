@@ -68,7 +68,7 @@ class CoverTree:
         for below, cover in zip(children, covers[1:]):
             pairs = np.concatenate([np.stack(np.meshgrid(below[a], below[b], indexing="ij"), -1).reshape(-1, 2)
                                     for a, b in pairs])
-            pairs = pairs[pairs[:, 0] <= pairs[:, 1]] if len(pairs) else pairs
+            pairs = np.unique(np.sort(pairs, axis=1), axis=0)
             a, b = pairs.T
             pairs = pairs[(a == b) | (gaps[a, b] <= cover[a] + cover[b] + distance + 1e-9)]
         return pairs

@@ -41,5 +41,14 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     assert {tuple(r) for r in module.near_vectors(df).collect()} == brute_force(rows)
 
 
+def test_clusters_spread_over_many_leaves(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 10)
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.normal(size=(6, 16)), 80, axis=0) + rng.normal(size=(480, 16)) * 0.12
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(rng.permutation(vectors))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert {tuple(r) for r in module.near_vectors(df).collect()} == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert module.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
