@@ -106,7 +106,7 @@ def shingle_sets(column, width: int) -> list[np.ndarray]:
         n = np.diff(starts)
         left = np.repeat(starts[1:], n) - np.arange(len(hashes))  # words from here to the document's end
         total = np.zeros(len(hashes), np.uint64)
-        for k in range(width):
+        for k in range(min(width, len(hashes))):
             factor = np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64))
             total[:len(hashes) - k] += np.where(left[:len(hashes) - k] > k, hashes[k:] * factor, np.uint64(0))
         total = mix(total)

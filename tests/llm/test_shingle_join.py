@@ -43,6 +43,11 @@ def test_empty_table(spark):
     assert similar_documents(df).collect() == []
 
 
+@pytest.mark.parametrize("text", ["hello", "hello world", "hello wide world", "a b c d"])
+def test_single_short_text(spark, text):
+    assert similar_documents(spark.createDataFrame([(7, text)], "doc_id long, text string")).collect() == [(7, 1, 7)]
+
+
 def test_missing_and_repeated_ids(spark):
     rows = [(None, "a b"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "x"), (3, "y"), (4, "Y"), (2, "z")]
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
