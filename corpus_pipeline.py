@@ -27,9 +27,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the least id of each group of near copies.
+
+    Every row is a document of its own, also one whose id is repeated, or missing (which comes last)."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    first = (rows.select("_row", order.alias("order")).join(similar_documents(rows, id_col="_row"), "_row")
+             .groupBy("component_id").agg(F.min("order").alias("order")).select("order._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

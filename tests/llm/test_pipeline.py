@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from pulsewire.llm.secret_scan import MASK
-from tests.llm.conftest import prose
+from tests.llm.conftest import edited, prose
 
 
 def test_each_stage_takes_effect(spark, corpus, tmp_path):
@@ -25,6 +25,13 @@ def test_each_stage_takes_effect(spark, corpus, tmp_path):
     assert packed.count() == counts[-1]
 
 
+def test_near_copies_are_told_by_row(spark):
+    one, two, three = (prose(k, 60) for k in ("one", "two", "three"))
+    rows = [(None, one), (None, two), (5, one), (5, three), (5, three), (3, edited(three, "e", 1)), (None, two), (9, None)]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[k] for k in (1, 2, 5, 7)], key=str)
+
+
 def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         f"{tmp_path}/documents.parquet")
