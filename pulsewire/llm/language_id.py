@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsewire.llm.hashing import slices, utf8
@@ -43,16 +43,16 @@ class ContextTrees:
         for k in range(ORDER + 1):
             short = string & np.uint64((1 << 8 * (k + 1)) - 1)
             keys, back = np.unique(short, return_inverse=True)
-            counts = np.zeros((len(keys), len(languages)))
-            np.add.at(counts, (back, language), count)
+            counts = np.zeros((len(keys), len(languages)), np.uint32)
+            np.add.at(counts, (back, language), count.astype(np.uint32))
             self.followed.append((keys, counts))
             keys, back = np.unique(keys >> np.uint64(8), return_inverse=True)
-            total, kinds = (np.zeros((len(keys), len(languages))) for _ in range(2))
+            total, kinds = (np.zeros((len(keys), len(languages)), np.uint32) for _ in range(2))
             np.add.at(total, back, counts)
             np.add.at(kinds, back, counts > 0)
             self.contexts.append((keys, total, kinds))
         self.known = self.followed[ORDER][0]
-        self.bits = self.code_lengths(self.known)
+        self.bits = self.code_lengths(self.known).astype(np.int32)
 
     @staticmethod
     def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -118,43 +118,45 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     return ContextTrees(sorted(languages), own, table["string"].to_numpy().view(np.uint64), table["n"].to_numpy())
 
 
-def predict_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text",
-                      keep: list[str] | None = None) -> DataFrame:
-    """``id_col``, ``lang_pred`` and ``score`` (the predicted language's share of the likelihood).
+def language_of(text: Column, trees: ContextTrees) -> Column:
+    """The language of a text as a struct of ``lang`` and ``score``, its share of the likelihood.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
-    language was learned. Ties go to the first language by name. ``keep``: further columns."""
-    sent = docs.sparkSession.sparkContext.broadcast(trees)  # bounded by the sample it was learned from
-    keep = keep or []
+    language was learned. Ties go to the first language by name. Spark keeps the other columns of
+    a row to itself; only the text goes to Python."""
+    sent = SparkSession.active().sparkContext.broadcast(trees)  # bounded by the sample it was learned from
 
-    def predict(batches):
-        for batch in batches:
-            trees = sent.value
-            if trees.languages:
-                bits = trees.measure(batch["_text"]) / UNIT
-                best = bits.argmin(1)
-                score = 1 / np.exp2((bits.min(1)[:, None] - bits).clip(-1000, 0)).sum(1)
-            else:
-                best, score = np.zeros(len(batch), int), np.zeros(len(batch))
-            letters = batch["_letters"].to_pylist()
-            langs = [trees.languages[k] if ok and trees.languages else UNDETERMINED for k, ok in zip(best, letters)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["_id"], pa.array(langs, pa.string()), pa.array(np.where(letters, score, 0.0), pa.float64()),
-                 *(batch[f"_keep{k}"] for k in range(len(keep)))], names)
-
-    names = ["_id", "_lang", "_score", *(f"_keep{k}" for k in range(len(keep)))]
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
-                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("_letters"),
-                       *(F.col(c).alias(f"_keep{k}") for k, c in enumerate(keep)))
-    types = dict(rows.dtypes) | {"_lang": "string", "_score": "double"}
-    return rows.mapInArrow(predict, ", ".join(f"{n} {types[n]}" for n in names)).toDF(id_col, "lang_pred", "score", *keep)
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array, letters: pa.Array) -> pa.Array:
+        trees, letters = sent.value, np.asarray(letters)
+        best, score = np.zeros(len(texts), int), np.zeros(len(texts))
+        if trees.languages:
+            bits = trees.measure(texts) / UNIT
+            best = bits.argmin(1)
+            score = 1 / np.exp2((bits.min(1)[:, None] - bits).clip(-1000, 0)).sum(1)
+        langs = np.array([*trees.languages, UNDETERMINED], object)
+        best = np.where(letters & bool(trees.languages), best, len(trees.languages))
+        return pa.StructArray.from_arrays([pa.array(langs[best], pa.string()), pa.array(np.where(letters, score, 0.0))],
+                                          ["lang", "score"])
+
+    # Marked so that a filter on the result does not make Spark predict twice.
+    return predict.asNondeterministic()(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
+def predict_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``lang_pred`` and ``score`` of every row, as ``language_of`` states them."""
+    found = docs.select(F.col(id_col), language_of(F.col(text_col), trees).alias("_language"))
+    return found.select(id_col, F.col("_language.lang").alias("lang_pred"), "_language.score")
 
 
 def language_sample(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", rows: int = SAMPLE_ROWS) -> DataFrame:
-    """At most ``rows`` labelled documents, chosen by a hash of their id."""
-    chosen = (docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col)
-              .orderBy(F.xxhash64(id_col), id_col).limit(rows))
-    return docs.join(F.broadcast(chosen), id_col, "left_semi")
+    """At most ``rows`` labelled documents, an equal share for each language, chosen by a hash of their id."""
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.xxhash64(id_col).alias("_draw"))
+    share = rows // max(labelled.agg(F.count_distinct("_lang")).first()[0], 1)
+    rank = F.row_number().over(Window.partitionBy("_lang").orderBy("_draw", "_id"))
+    chosen = labelled.withColumn("_rank", rank).where(F.col("_rank") <= max(share, 1)).orderBy("_rank", "_draw").limit(rows)
+    return docs.join(F.broadcast(chosen.select(F.col("_id").alias(id_col))), id_col, "left_semi")
 
 
 def language_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,12 +56,12 @@ def leaf_budgets(leaves: DataFrame, depth: int, weights: dict[tuple, float], bud
 
 def mix_sources(docs: DataFrame, levels: list[Column], weights: dict[tuple, float], share: float = 1.0,
                 epochs: int = 4, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-                tokens: Column | None = None) -> DataFrame:
+                tokens: Column | None = None, epoch_col: str = "epoch") -> DataFrame:
     """Select documents so that tokens follow the weights of the tree that ``levels`` span.
 
     ``weights`` maps a path (values from the first level on) to its weight among siblings; others
     weigh 1, and 0 leaves a node out. The budget is ``share`` times the tokens of ``docs``; no
-    document is taken more than ``epochs`` times. Returns the columns of ``docs`` and ``epoch``
+    document is taken more than ``epochs`` times. Returns the columns of ``docs`` and ``epoch_col``
     (from 0), a row for each time a document is taken. A null in a level is a value of its own.
     Documents without tokens come with each whole epoch. Repeated rows are taken or left together."""
     path = F.array(*[F.coalesce(x.cast("string"), F.lit(MISSING)) for x in levels])
@@ -91,7 +91,7 @@ def mix_sources(docs: DataFrame, levels: list[Column], weights: dict[tuple, floa
                                                             F.coalesce("cut", F.lit(-(1 << 63))).alias("_cut")), "cuts")
     taken = F.col("_whole") + (draw(F.col("_whole"), F.col(id_col)) < F.col("_cut")).cast("int")
     return (docs.withColumn("_path", path).join(plan, "_path").withColumn("_taken", taken).where("_taken > 0")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_taken") - 1)).alias("epoch")))
+            .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("_taken") - 1)).alias(epoch_col)))
 
 
 def form(text: Column) -> Column:

@@ -1,22 +1,23 @@
-"""Tokenizing whole batches of texts with a byte-level BPE vocabulary.
+"""Tokenizing whole batches of texts with a BPE vocabulary.
 
 Most words of a corpus recur, so a batch is split into pieces (words with their leading space,
 numbers, punctuation, white space) with array operations, and only pieces not met before go
-through the tokenizer. Byte-level BPE never merges across pieces, hence the ids are exactly
-those of tokenizing each text as a whole.
+through the tokenizer. BPE never merges across pieces, hence the ids are exactly those of
+tokenizing each text as a whole.
 """
 
 from __future__ import annotations
 
 import os
 import unicodedata
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from pulsewire.llm.hashing import prefix_sums, slices, span, utf8
+from pulsewire.llm.hashing import SPACES, prefix_sums, slices, span, utf8
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -61,56 +62,95 @@ def piece_starts(chars: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def word_starts(data: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Where words start in the bytes of non-empty texts that start at ``firsts``; white space ends a word's piece."""
+    begins = ~SPACES[data]
+    begins[1:] &= SPACES[data[:-1]]
+    begins[firsts] = True
+    return np.flatnonzero(begins)
+
+
 class BatchTokenizer:
-    """Token ids of string columns. Strings of special tokens in a text are ordinary text."""
+    """Token ids of string columns, as the tokenizers library gives them for each text as a whole.
+
+    ``words``: the vocabulary drops white space, so texts are split there; else it is a byte-level
+    one. Texts that hold the string of a special token go through the library as they are."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, words: bool = False):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, bytes] = {}  # hash of a piece: its ids
+        self.tokenizer, self.words = Tokenizer.from_file(path), words
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.size = self.tokenizer.get_vocab_size()
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the remembered pieces: their hashes in ascending order, and where their ids are."""
+        self.names, self.begin, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def encode(self, column) -> list[np.ndarray]:
         """The ids of each text; none for a null."""
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
+        whole = np.zeros(len(column), bool)
+        for content in self.special:
+            whole |= np.asarray(pc.fill_null(pc.match_substring(column, content), False))
         data, offsets = utf8(column)
         out: list[np.ndarray] = []
         for a, b in slices(offsets):
             out += self._encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        for k in np.flatnonzero(whole):
+            out[k] = np.array(self.tokenizer.encode(column[k].as_py(), add_special_tokens=False).ids, np.uint32)
         return out
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         if not len(data):
             return [np.zeros(0, np.uint32)] * (len(offsets) - 1)
-        chars = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-        at = np.flatnonzero((data & 0xC0) != 0x80)  # where each code point starts
-        firsts = np.searchsorted(at, np.unique(offsets[:-1][offsets[:-1] < len(data)]))
-        starts = at[piece_starts(chars, firsts)]
+        firsts = np.unique(offsets[:-1][offsets[:-1] < len(data)])
+        if self.words:
+            starts = word_starts(data, firsts)
+        else:
+            chars = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+            at = np.flatnonzero((data & 0xC0) != 0x80)  # where each code point starts
+            starts = at[piece_starts(chars, np.searchsorted(at, firsts))]
         ends = np.append(starts[1:], len(data))
         coded = pa.array(span(prefix_sums(data), starts, ends)).dictionary_encode()
-        which, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        which, names = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         example = np.empty(len(names), np.int64)
         example[which[::-1]] = np.arange(len(which))[::-1]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [k for k, name in enumerate(names) if name not in self.known]
-        texts = [data[starts[e]:ends[e]].tobytes().decode() for e in example[new]]
-        for k, e in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[names[k]] = array("I", e.ids).tobytes()
-        ids = [self.known[name] for name in names]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat, begin = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
-        total = np.cumsum(sizes[which])
-        out = flat[np.arange(total[-1]) + np.repeat(begin[which] - total + sizes[which], sizes[which])]
+        row = self._rows(names, [data[starts[e]:ends[e]] for e in example])
+        begin, sizes = self.begin[row][which], self.count[row][which]
+        total = np.cumsum(sizes)
+        out = self.ids[np.arange(total[-1]) + np.repeat(begin - total + sizes, sizes)]
         cuts = np.append(0, total)[np.searchsorted(starts, offsets)]
         return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
+    def _rows(self, names: np.ndarray, pieces: list[np.ndarray]) -> np.ndarray:
+        """Where the pieces of these hashes are remembered; new ones are tokenized first."""
+        if len(self.names) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.names, names)
+        new = np.flatnonzero(np.append(self.names, np.uint64(0))[at] != names) if len(self.names) else np.arange(len(names))
+        if len(new):
+            new = new[np.argsort(names[new])]
+            found = self.tokenizer.encode_batch_fast([pieces[k].tobytes().decode() for k in new], add_special_tokens=False)
+            ids = [e.ids for e in found]
+            count = np.fromiter(map(len, ids), np.int64, len(ids))
+            begin = len(self.ids) + np.cumsum(count) - count
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, count.sum()))
+            place = np.searchsorted(self.names, names[new])
+            self.names, self.begin, self.count = (np.insert(old, place, own) for old, own in [
+                (self.names, names[new]), (self.begin, begin), (self.count, count)])
+            at = np.searchsorted(self.names, names)
+        return at
+
 
 @lru_cache(4)
-def batch_tokenizer(path: str) -> BatchTokenizer:
+def batch_tokenizer(path: str, words: bool = False) -> BatchTokenizer:
     """One tokenizer for each file and Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return BatchTokenizer(path)
+    return BatchTokenizer(path, words)
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pulsewire.llm.language_id import ORDER, UNIT, fit_languages, predict_languages
+from pulsewire.llm.language_id import ORDER, UNIT, fit_languages, language_sample, predict_languages
 
 STEMS = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "ei", "ka"], "cc": ["ção", "é", "lo", "que"]}
 
@@ -62,10 +62,15 @@ def test_code_lengths(learned, trees):
 
 
 def test_held_out_accuracy(spark, trees):
-    rows = [(k, text(lang, 1000 + k), lang) for lang in STEMS for k in range(100)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, lang_pred string")
-    got = predict_languages(df.withColumn("want", df.lang_pred), trees, keep=["want"]).collect()
-    assert sum(r.lang_pred == r.want for r in got) >= 0.97 * len(rows)
+    rows = [(lang + str(k), text(lang, 1000 + k), "x", "y") for lang in STEMS for k in range(100)]
+    got = predict_languages(spark.createDataFrame(rows, "doc_id string, text string, lang_pred string, score string"), trees)
+    assert sum(r.lang_pred == r.doc_id[:2] for r in got.collect()) >= 0.97 * len(rows)
+
+
+def test_sample_holds_rare_languages(spark):
+    rows = [(k, "common") for k in range(500)] + [(1000 + k, "rare") for k in range(3)] + [(None, "rare"), (2000, None)]
+    chosen = language_sample(spark.createDataFrame(rows, "doc_id long, lang string"), rows=40).collect()
+    assert sum(r.lang == "rare" for r in chosen) == 3 and len(chosen) == 23
 
 
 def test_odd_rows(spark, trees):

@@ -6,28 +6,29 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from pulsewire.llm.packing import best_fit, pack_documents
 from pulsewire.llm.tokens import BatchTokenizer, vocabulary
 
 ODD = ["'s", " 's", "it's we'll they've I'd 'tis x'", "''s a'b'c 're're", "a  b\n\n c\t\td \n", "   ", " \n", " x 　y",
-       "12ab34 5,6;;  ..", "<|endoftext|> x", "漢字 😀😀 é́", "don'ts 'm'd", "\r\n \r\n", "x'", "'", "'l 'll 'r", "٣٤ ⅷ"]
+       "12ab34 5,6;;  ..", "<|endoftext|> x", "a<|startoftext|>b <|endoftext|>", "ÀÉ ΑΣ Σ. İ i̇ ß", " \u0301a e\u0301\u00a0x\u2003y\u200bz", "漢字 😀😀 é́", "don'ts 'm'd", "\r\n \r\n", "x'", "'", "'l 'll 'r", "٣٤ ⅷ"]
 
 
-def plain():
-    t = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+def plain(name="byte_bpe_50k.json"):
+    return Tokenizer.from_file(vocabulary(name))
 
 
-def test_ids_are_the_tokenizers_own(corpus):
+@pytest.mark.parametrize("name, words", [("byte_bpe_50k.json", False), ("word_bpe_49k.json", True)])
+def test_ids_are_the_tokenizers_own(corpus, name, words):
     r = random.Random(3)
     mixed = ["".join(r.choices([" ", "  ", "\n", "'", "s", "ll", "a", "Z", "7", "!", "é", " "], k=r.randint(0, 30)))
              for _ in range(3000)]
     texts = [t for _, t in corpus] + ODD + mixed
-    got = BatchTokenizer(vocabulary("byte_bpe_50k.json")).encode(pa.array(texts))
-    want = plain().encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = BatchTokenizer(vocabulary(name), words)
+    got = tokenizer.encode(pa.array(texts[:900])) + tokenizer.encode(pa.array(texts[900:]))
+    want = plain(name).encode_batch([t or "" for t in texts], add_special_tokens=False)
     for text, a, b in zip(texts, got, want):
         assert a.tolist() == b.ids, repr(text)
 
