@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.llm.components import stored
-from pulsewire.llm.language_id import UNDETERMINED, fit_languages, language_sample, predict_languages
+from pulsewire.llm.language_id import UNDETERMINED, fit_languages, language_of, language_sample
 from pulsewire.llm.packing import pack_documents
 from pulsewire.llm.secret_scan import SecretForest, example_findings, mask_secrets
 from pulsewire.llm.shingle_join import similar_documents
@@ -22,8 +22,9 @@ MIXED_SHARE = 0.9  # of the tokens, so that the weights can leave something out
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to the predicted language; texts without one (no letters) go."""
     trees = fit_languages(language_sample(docs))
-    found = predict_languages(docs, trees, keep=[c for c in docs.columns if c != "doc_id"])
-    return found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), trees).alias("found"))
+    return found.where(F.col("found.lang") != UNDETERMINED).select(
+        *(F.col("found.lang" if c == "lang" else f"doc.`{c}`").alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +47,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring forms, languages and sources closer to their target weights; nothing is repeated."""
     levels = [form(F.col("text")), F.col("lang"), F.col("source")]
-    return mix_sources(docs, levels, WEIGHTS, share=MIXED_SHARE, epochs=1).drop("epoch")
+    return mix_sources(docs, levels, WEIGHTS, share=MIXED_SHARE, epochs=1, epoch_col="_epoch").drop("_epoch")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
