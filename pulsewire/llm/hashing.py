@@ -6,6 +6,9 @@ in numpy rather than in a loop over documents.
 
 from __future__ import annotations
 
+import ctypes
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,8 +24,21 @@ SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 
 
+@lru_cache(1)
+def return_freed_memory() -> None:
+    """Make this process give large blocks back to the system once they are freed.
+
+    Spark keeps Python workers for later tasks, and several wait while others work; without this
+    each would hold on to the most it ever used."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "mallopt"):
+        libc.mallopt(-3, 1 << 20)  # M_MMAP_THRESHOLD
+
+
 def utf8(column) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows (nulls count as empty)."""
+    return_freed_memory()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
         if isinstance(column, pa.ChunkedArray):

@@ -105,7 +105,9 @@ def index_token_files(spark: SparkSession, path: str) -> DataFrame:
                         [pa.array([name.as_py()] * len(found)), *(pa.array(c, pa.int64()) for c in zip(*found))],
                         [x.split()[0] for x in INDEX[1:]])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/records")
+    single = spark.newSession()  # only its own settings are changed
+    single.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")  # a file at a time
+    files = single.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/records")
     number = F.regexp_extract("path", r".*/part-(\d+)", 1).cast("int")
     (files.select("path", "content").mapInArrow(scan, ", ".join(INDEX[1:])).withColumn("file", number)
      .write.parquet(f"{path}/index"))

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsewire.llm.hashing import return_freed_memory
+
 SHARD_BYTES = 4_000_000
 BUCKET_BYTES = 16_000_000
 COPY = -1  # in notes: the bucket that marks later copies of a text
@@ -120,6 +122,7 @@ def answer(questions: DataFrame, function, width: type) -> DataFrame:
     """Each bucket's answers: ``function(names, extras)`` gets all names asked there, and the
     extra bytes of each shard; it returns one byte for each name."""
     def one(table: pa.Table) -> pa.Table:
+        return_freed_memory()
         names = [np.frombuffer(x, width) for x in table["names"].to_pylist()]
         values = function(np.concatenate(names), table["extra"].to_pylist()).astype(np.uint8)
         ends = np.cumsum([len(x) for x in names])

@@ -10,19 +10,23 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pulsewire.llm.hashing import SPACES, prefix_sums, slices, span, utf8
+from pulsewire.llm.hashing import LOWER, prefix_sums, slices, span, utf8
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 REMEMBERED = 400_000
+AT_ONCE = 20_000  # pieces in one call of the tokenizer, whose results take many times their size
+JOINING = 4
+_ASCII_KINDS = np.array([JOINING if c > 127 or c == 39 else SPACE if c in WHITE_SPACE else LETTER if chr(c).isalpha()
+                         else NUMBER if chr(c).isdigit() else OTHER for c in range(256)])
 
 
 @lru_cache(1)
@@ -62,19 +66,24 @@ def piece_starts(chars: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def word_starts(data: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Where words start in the bytes of non-empty texts that start at ``firsts``; white space ends a word's piece."""
-    begins = ~SPACES[data]
-    begins[1:] &= SPACES[data[:-1]]
-    begins[firsts] = True
-    return np.flatnonzero(begins)
+def word_bounds(data: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the pieces, in bytes, of non-empty texts that start at ``firsts``, without white space.
+
+    ASCII letters, digits and signs are told apart; apostrophes and what is not ASCII may belong to either side."""
+    kind = _ASCII_KINDS[data]
+    edges = np.ones(len(data) + 1, bool)
+    edges[1:-1] = (kind[1:] != kind[:-1]) & ((np.maximum(kind[1:], kind[:-1]) < JOINING) | (kind[1:] == SPACE) | (kind[:-1] == SPACE))
+    edges[firsts] = True
+    edges = np.flatnonzero(edges)
+    words = kind[edges[:-1]] != SPACE
+    return edges[:-1][words], edges[1:][words]
 
 
 class BatchTokenizer:
     """Token ids of string columns, as the tokenizers library gives them for each text as a whole.
 
-    ``words``: the vocabulary drops white space, so texts are split there; else it is a byte-level
-    one. Texts that hold the string of a special token go through the library as they are."""
+    ``words``: the vocabulary takes lower-case words, numbers and signs apart and drops white space;
+    else it is a byte-level one. Texts that hold the string of a special token go through the library as they are."""
 
     def __init__(self, path: str, words: bool = False):
         from tokenizers import Tokenizer
@@ -109,24 +118,28 @@ class BatchTokenizer:
             return [np.zeros(0, np.uint32)] * (len(offsets) - 1)
         firsts = np.unique(offsets[:-1][offsets[:-1] < len(data)])
         if self.words:
-            starts = word_starts(data, firsts)
+            starts, ends = word_bounds(data, firsts)
+            hashes = span(prefix_sums(LOWER[data]), starts, ends)
         else:
             chars = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
             at = np.flatnonzero((data & 0xC0) != 0x80)  # where each code point starts
             starts = at[piece_starts(chars, np.searchsorted(at, firsts))]
-        ends = np.append(starts[1:], len(data))
-        coded = pa.array(span(prefix_sums(data), starts, ends)).dictionary_encode()
+            ends = np.append(starts[1:], len(data))
+            hashes = span(prefix_sums(data), starts, ends)
+        if not len(starts):
+            return [np.zeros(0, np.uint32)] * (len(offsets) - 1)
+        coded = pa.array(hashes).dictionary_encode()
         which, names = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         example = np.empty(len(names), np.int64)
         example[which[::-1]] = np.arange(len(which))[::-1]
-        row = self._rows(names, [data[starts[e]:ends[e]] for e in example])
+        row = self._rows(names, lambda k: data[starts[example[k]]:ends[example[k]]].tobytes().decode())
         begin, sizes = self.begin[row][which], self.count[row][which]
         total = np.cumsum(sizes)
         out = self.ids[np.arange(total[-1]) + np.repeat(begin - total + sizes, sizes)]
         cuts = np.append(0, total)[np.searchsorted(starts, offsets)]
         return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
-    def _rows(self, names: np.ndarray, pieces: list[np.ndarray]) -> np.ndarray:
+    def _rows(self, names: np.ndarray, piece: Callable[[int], str]) -> np.ndarray:
         """Where the pieces of these hashes are remembered; new ones are tokenized first."""
         if len(self.names) > REMEMBERED:
             self.forget()
@@ -134,17 +147,29 @@ class BatchTokenizer:
         new = np.flatnonzero(np.append(self.names, np.uint64(0))[at] != names) if len(self.names) else np.arange(len(names))
         if len(new):
             new = new[np.argsort(names[new])]
-            found = self.tokenizer.encode_batch_fast([pieces[k].tobytes().decode() for k in new], add_special_tokens=False)
-            ids = [e.ids for e in found]
-            count = np.fromiter(map(len, ids), np.int64, len(ids))
+            parts = [part for k in range(0, len(new), AT_ONCE) for part in self._tokenize([piece(i) for i in new[k:k + AT_ONCE]])]
+            count = np.fromiter(map(len, parts), np.int64, len(parts))
             begin = len(self.ids) + np.cumsum(count) - count
-            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, count.sum()))
+            self.ids = np.concatenate([self.ids, *parts])
             place = np.searchsorted(self.names, names[new])
             self.names, self.begin, self.count = (np.insert(old, place, own) for old, own in [
                 (self.names, names[new]), (self.begin, begin), (self.count, count)])
             at = np.searchsorted(self.names, names)
         return at
 
+    def _tokenize(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of each piece. Plain words need no more than the merges of the model."""
+        found = [None] * len(pieces)
+        if self.words:
+            merge = self.tokenizer.model.tokenize
+            for k, p in enumerate(pieces):
+                if p.isascii() and p.isprintable() and "'" not in p and (len(p) == 1 or not p.isdigit()):
+                    found[k] = [t.id for t in merge(p.lower())]
+        left = [k for k, ids in enumerate(found) if ids is None]
+        for k, e in zip(left, self.tokenizer.encode_batch_fast([pieces[k] for k in left], add_special_tokens=False)):
+            found[k] = e.ids
+        return [np.array(ids, np.uint32) for ids in found]
+
 
 @lru_cache(4)
 def batch_tokenizer(path: str, words: bool = False) -> BatchTokenizer:
