@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.functions import draws
+from pulsewire.functions.checks import name_uuid
 from pulsewire.operators.loads import ordered_index
 from pulsewire.operators.sizing import maybe_broadcast
 
@@ -23,6 +24,10 @@ EVENT_TYPES = ["play", "pause", "finish", "click"]
 LIVE_WEIGHTS = [("play", 50), ("pause", 20), ("finish", 10), ("click", 20)]
 DEVICES = ["ios", "android", "web-chrome", "web-safari", "tv-os"]
 DAY_US = 86_400_000_000
+# Slug, title, type and length of the first items of a catalogue; one with fewer than SMALL rows gets more.
+STARTERS = [("pod-hello", "Hello Podcast", "podcast", 1800), ("vid-101", "Intro Video", "video", 600),
+            ("news-weekly", "Weekly Newsletter", "newsletter", None)]
+SMALL = 5
 
 
 def numbered_catalogue(content: DataFrame) -> tuple[DataFrame, int]:
@@ -67,6 +72,24 @@ def generate_content(spark: SparkSession, n: int, seed: int, now_micros: int) ->
                        "content_type", length.cast("int").alias("length_seconds"), publish.alias("publish_ts"))
 
 
+def starter_rows(spark: SparkSession, now_micros: int) -> DataFrame:
+    """The items that every catalogue begins with."""
+    rows = spark.createDataFrame(STARTERS, "slug string, title string, content_type string, length_seconds int")
+    return rows.select(name_uuid(F.lit("starter"), F.col("slug")).alias("id"), *rows.columns,
+                       F.timestamp_micros(F.lit(now_micros)).alias("publish_ts"))
+
+
+def top_up_rows(spark: SparkSession, seed: int, now_micros: int, n: int = 20) -> DataFrame:
+    """Rows 1..n for a catalogue that is too small to draw from."""
+    i = F.col("id")
+    rows = spark.range(1, n + 1).withColumn("content_type", draws.choice(seed, "top-up", i, CONTENT_TYPES))
+    length = F.when(F.col("content_type") == "podcast", 1800).when(F.col("content_type") == "video", 600)
+    return rows.select(draws.uuid_text(seed, "top-up id", i).alias("id"),
+                       F.concat_ws("-", "content_type", i.cast("string"), draws.hex_digits(seed, "top-up slug", i, 6)).alias("slug"),
+                       F.concat(F.initcap("content_type"), F.lit(" #"), i.cast("string")).alias("title"), "content_type",
+                       length.cast("int").alias("length_seconds"), F.timestamp_micros(F.lit(now_micros)).alias("publish_ts"))
+
+
 def insert_new_slugs(generated: DataFrame, content: DataFrame) -> DataFrame:
     """Generated rows whose slug is new to the catalogue and to the rows before them."""
     known, _ = maybe_broadcast(content.select(F.col("slug").alias("_s")).distinct())

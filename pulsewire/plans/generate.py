@@ -11,24 +11,46 @@ from pyspark.sql import functions as F
 
 from pulsewire.operators import generate
 from pulsewire.plans.common import resolve_now
+from pulsewire.plans.loads import open_store
+from pulsewire.session import new_work_dir
 from pulsewire.sources.tables import read_table
 
 
-def seed_content(spark: SparkSession, folder: str, n: int = 15, seed: int = 42, now=None) -> DataFrame:
-    """Generate n catalogue rows and return those the insert-if-absent on slug would add."""
-    content = read_table(spark, folder, "content")
-    rows = generate.generate_content(spark, n, seed, resolve_now(now, content, "publish_ts"))
-    return generate.insert_new_slugs(rows, content)
+def seed_content(spark: SparkSession, folder: str, n: int = 15, seed: int = 42, now=None,
+                 store: str | None = None) -> DataFrame:
+    """Generate n catalogue rows, insert those whose slug is new, and return them as stored.
+
+    ``store``: folder of the table that is written to, new unless given."""
+    table = open_store(spark, folder, "content", store)
+    content = table.read()
+    rows = generate.generate_content(spark, n, seed, resolve_now(now, read_table(spark, folder, "content"), "publish_ts"))
+    return table.append(generate.insert_new_slugs(rows, content))
+
+
+def initialise_catalogue(spark: SparkSession, folder: str, seed: int = 42, now=None, store: str | None = None) -> DataFrame:
+    """Make a catalogue ready for use: starter rows, and more if it is still smaller than five. Returns what was inserted."""
+    table = open_store(spark, folder, "content", store)
+    content = table.read()
+    now_micros = resolve_now(now, read_table(spark, folder, "content"), "publish_ts")
+    new = generate.insert_new_slugs(generate.starter_rows(spark, now_micros), content)
+    if content.unionByName(new).limit(generate.SMALL).count() < generate.SMALL:
+        extra = generate.insert_new_slugs(generate.top_up_rows(spark, seed, now_micros), content.unionByName(new))
+        new = new.unionByName(extra)
+    return table.append(new)
 
 
 def seed_events(spark: SparkSession, folder: str, n: int = 500, seed: int = 42, now=None,
-                profile: str = "seed") -> DataFrame:
-    """Generate n events over the catalogue with new serial ids after the stored ones."""
-    content = read_table(spark, folder, "content")
-    events = read_table(spark, folder, "engagement_events")
-    max_id = events.agg(F.max("id")).first()[0] or 0
-    return generate.generate_events(spark, content, max_id, n, seed,
-                                    resolve_now(now, content, "publish_ts"), profile)
+                profile: str = "seed", store: str | None = None) -> DataFrame:
+    """Generate n events over the catalogue, append them with new serial ids, and return them as stored.
+
+    The same batch is appended to a store once."""
+    store = store or new_work_dir(spark, "store")
+    content = open_store(spark, folder, "content", store).read()
+    table = open_store(spark, folder, "engagement_events", store)
+    max_id = table.read().agg(F.max("id")).first()[0] or 0
+    rows = generate.generate_events(spark, content, max_id, n, seed,
+                                    resolve_now(now, read_table(spark, folder, "content"), "publish_ts"), profile)
+    return table.append(rows, f"seed/{profile}/{seed}/{n}")
 
 
 def sample_content_rows(spark: SparkSession, folder: str, k: int = 1, seed: int = 42) -> DataFrame:

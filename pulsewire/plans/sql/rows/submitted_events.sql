@@ -1,4 +1,4 @@
--- Valid submitted events appended after the largest stored id, in submission order;
+-- The events that the bulk load appends, without the ids it gives them;
 -- the load time is the latest submission time.
 WITH v AS (
   SELECT * FROM event_staging
@@ -7,11 +7,7 @@ WITH v AS (
          AND lower(replace(replace(content_id, '{', ''), '}', '')) IN (SELECT id FROM content)))
     AND (raw_payload IS NULL OR json_valid(raw_payload))
 )
-SELECT (SELECT max(id) FROM engagement_events)
-         + row_number() OVER (ORDER BY load_id NULLS FIRST, submitted_at NULLS FIRST, content_id NULLS FIRST,
-                              user_id NULLS FIRST, event_type NULLS FIRST, event_ts NULLS FIRST,
-                              duration_ms NULLS FIRST, device NULLS FIRST, raw_payload NULLS FIRST) AS id,
-       lower(replace(replace(content_id, '{', ''), '}', '')) AS content_id, user_id, event_type,
+SELECT lower(replace(replace(content_id, '{', ''), '}', '')) AS content_id, user_id, event_type,
        coalesce(event_ts, (SELECT max(submitted_at) FROM event_staging)) AS event_ts,
        duration_ms, device, raw_payload
 FROM v
