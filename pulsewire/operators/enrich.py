@@ -6,18 +6,19 @@ catalogue version valid at its event time.
 
 Both keep every event. The catalogue side is broadcast when its row count is proven
 small, so the event side is never shuffled and a hot content item costs nothing extra.
-Beyond that bound the joins shuffle: the as-of join splits each key by time bucket so a
-hot item spreads over many tasks, and adaptive execution splits what is still skewed.
+Beyond that bound the joins shuffle. The as-of join then sorts events and versions together;
+a hot item is cut into slices of time, each of which starts with the last version before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewire.functions.metrics import with_metrics
 from pulsewire.operators.changes import version_ranges
-from pulsewire.operators.sizing import maybe_broadcast
+from pulsewire.operators.sizing import BROADCAST_MAX_ROWS, maybe_broadcast
+from pulsewire.session import work_root
 
 DIMENSION_COLUMNS = ["content_type", "length_seconds"]
 
@@ -45,54 +46,78 @@ def enrich_latest(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return with_metrics(join_latest(events, catalogue))
 
 
-# Width of the time buckets the as-of join matches within.
-AS_OF_BUCKET_SECONDS = 86_400
+# Beyond so many versions of one item, looking at each of them costs more than sorting.
+MOST_VERSIONS = 64
+# Items with more events than this are cut into slices of time.
+SLICE_ROWS = 1_000_000
+SLICES = 256
 
 
 def join_as_of(events: DataFrame, items: DataFrame, columns: list | None = None,
-               event_key: str = "content_id", event_time: str = "event_ts",
-               bucket_seconds: int = AS_OF_BUCKET_SECONDS, keep_item: bool = False) -> DataFrame:
+               event_key: str = "content_id", event_time: str = "event_ts", keep_item: bool = False,
+               max_rows: int = BROADCAST_MAX_ROWS, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Left as-of join: each event takes the newest item of its key effective at or before
     its event time (ties by higher offset). An item that is a delete, or no item, gives
     null columns.
 
     ``items`` has ``key_id``, ``effective``, ``offset``, ``partition``, ``is_delete`` and the
-    payload ``columns``. Items become validity ranges ``[valid_from, valid_to)``. A bounded
-    range is listed under every time bucket it overlaps and joined on (key, bucket), so an
-    event meets only the ranges alive in its own bucket, never every version of its key.
-    The open range at the end of each key is joined on the key alone (one per key). Ranges
-    of a key do not overlap, so each event matches at most one range in total.
+    payload ``columns``; it is read once and checkpointed.
     """
     columns = columns or DIMENSION_COLUMNS
-    bucket_us = bucket_seconds * 1_000_000
-    ranges = version_ranges(items).select(
-        "key_id", "valid_from", "valid_to", "is_delete", "offset", *columns)
-    payload = F.struct(F.col("is_delete").alias("is_delete"), F.col("offset").alias("offset"),
-                       *[F.col(c) for c in columns])
-    bounded = (ranges.where(F.col("valid_to").isNotNull() & (F.col("valid_to") > F.col("valid_from")))
-               .select(F.col("key_id").alias("_b_key"),
-                       F.explode(F.sequence(
-                           F.floor(F.unix_micros("valid_from") / bucket_us),
-                           F.floor((F.unix_micros("valid_to") - 1) / bucket_us))).alias("_b_bucket"),
-                       F.col("valid_from").alias("_b_from"), F.col("valid_to").alias("_b_to"),
-                       payload.alias("_b_item")))
-    open_end = ranges.where(F.col("valid_to").isNull()).select(
-        F.col("key_id").alias("_o_key"), F.col("valid_from").alias("_o_from"), payload.alias("_o_item"))
-    bounded, _ = maybe_broadcast(bounded)
-    open_end, _ = maybe_broadcast(open_end)
-
-    ts = F.col(event_time)
-    ev = events.withColumn("_e_bucket", F.floor(F.unix_micros(ts) / bucket_us))
-    j = ev.join(bounded, (ev[event_key] == bounded["_b_key"]) & (ev["_e_bucket"] == bounded["_b_bucket"])
-                & (bounded["_b_from"] <= ts) & (ts < bounded["_b_to"]), "left")
-    j = j.join(open_end, (j[event_key] == open_end["_o_key"]) & (open_end["_o_from"] <= ts), "left")
-    item = F.coalesce(F.col("_b_item"), F.col("_o_item"))
-    live = F.when(~item["is_delete"], item)
-    out = j.select(*events.columns, *[live[c].alias(c) for c in columns],
-                   *([item.alias("_item")] if keep_item else []))
-    return out
-
-
-def enrich_as_of(events: DataFrame, items: DataFrame) -> DataFrame:
-    """The ten enriched columns, joined to the catalogue version valid at event time."""
-    return with_metrics(join_as_of(events, items))
+    work_root(events.sparkSession)
+    items = (items.where(F.col("effective").isNotNull() & F.col("key_id").isNotNull())
+             .select("key_id", "effective", "offset", "partition", "is_delete", *columns).checkpoint(eager=True))
+    size = items.groupBy("key_id").count().agg(F.sum("count").alias("rows"), F.max("count").alias("most")).first()
+    item = F.struct("is_delete", "offset", *columns)
+    if (size["rows"] or 0) <= max_rows and (size["most"] or 0) <= MOST_VERSIONS:
+        ranges = version_ranges(items).select(F.col("key_id").alias("_key"), F.col("valid_from").alias("_from"),
+                                              F.col("valid_to").alias("_to"), item.alias("_item"))
+        at = F.col(event_time)
+        joined = events.join(F.broadcast(ranges), (events[event_key] == ranges["_key"]) & (ranges["_from"] <= at)
+                             & (ranges["_to"].isNull() | (at < ranges["_to"])), "left")
+    else:
+        bounded = events.withColumn("_t", F.unix_micros(event_time)).withColumn("_o", F.lit((1 << 63) - 1))
+        joined = last_before(bounded, items.select(F.col("key_id").alias("_key"), F.unix_micros("effective").alias("_t"),
+                                                   F.col("offset").alias("_o"), item.alias("_item")), event_key, slice_rows)
+    live = F.when(~F.col("_item.is_delete"), F.col("_item"))
+    return joined.select(*events.columns, *[live[c].alias(c) for c in columns],
+                         *([F.col("_item")] if keep_item else []))
+
+
+def last_before(events: DataFrame, items: DataFrame, event_key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add to each event ``_item``, that of the last row of ``items`` before it with the same key, or null.
+
+    ``items`` has ``_key``, ``_item`` and the numbers ``_t`` and ``_o``, by which it is ordered; an event with
+    the same two numbers comes before it. Events have ``_t`` and ``_o`` too; one without a key or a ``_t`` gets null.
+
+    Events and items are sorted together by key and time. For a key with more than ``slice_rows`` events, quantiles
+    of their times cut it into slices, and the last item before a slice is copied to its start."""
+    inside = F.col(event_key).isNotNull() & F.col("_t").isNotNull()
+    keyed = events.where(inside)
+    hot = keyed.groupBy(F.col(event_key).alias("_key")).count().where(F.col("count") > slice_rows).select("_key")
+    times = keyed.select(F.col(event_key).alias("_key"), "_t").join(F.broadcast(hot), "_key")  # hot keys are few: events / slice_rows
+    edges = (times.groupBy("_key").agg(F.percentile_approx("_t", [k / SLICES for k in range(1, SLICES)], 10 * SLICES).alias("_edges"))
+             .select("_key", F.array_distinct("_edges").alias("_edges")).checkpoint(eager=True))
+
+    def sliced(rows, key):
+        """Which slice of its key a row is in: the number of edges at or before its time."""
+        cut = rows.join(F.broadcast(edges.withColumnRenamed("_key", "_hot")), F.col(key) == F.col("_hot"), "left").drop("_hot")
+        passed = F.filter("_edges", lambda edge: edge <= F.col("_t"))
+        return cut.withColumn("_slice", F.when(F.col("_edges").isNull(), 0).otherwise(F.size(passed))).drop("_edges")
+
+    starts = edges.select("_key", F.posexplode("_edges").alias("_slice", "_t")).select(
+        "_key", "_t", F.lit(-(1 << 63)).alias("_o"), (F.col("_slice") + 1).alias("_slice"), F.lit(None).cast(items.schema["_item"].dataType).alias("_item"))
+    hot_items = items.join(F.broadcast(edges.select("_key")), "_key", "left_semi").withColumn("_slice", F.lit(None).cast("int"))
+    upto = Window.partitionBy("_key").orderBy("_t", "_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = (hot_items.select("_key", "_t", "_o", "_slice", "_item").unionByName(starts)
+               .withColumn("_item", F.last("_item", ignorenulls=True).over(upto))
+               .where(F.col("_slice").isNotNull() & F.col("_item").isNotNull()).select("_key", "_t", "_o", "_slice", "_item"))
+    versions = sliced(items, "_key").select("_key", "_t", "_o", "_slice", "_item").unionByName(carried)
+
+    own = F.struct(*events.columns)
+    both = (sliced(keyed, event_key).select(F.col(event_key).alias("_key"), "_slice", "_t", "_o", F.lit(0).alias("_kind"), own.alias("_event"))
+            .unionByName(versions.withColumn("_kind", F.lit(1)), allowMissingColumns=True))
+    order = Window.partitionBy("_key", "_slice").orderBy("_t", "_o", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("_item", F.last("_item", ignorenulls=True).over(order)).where(F.col("_kind") == 0)
+    rest = events.where(~inside).withColumn("_item", F.lit(None).cast(items.schema["_item"].dataType))
+    return found.select("_event.*", "_item").unionByName(rest)
