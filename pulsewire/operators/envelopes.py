@@ -50,7 +50,7 @@ def unwrap_row() -> tuple[Column, Column]:
     return unpack(chosen, ROW_KEYS), soft_deleted
 
 
-def normalize_envelopes(log: DataFrame, now_micros: int) -> DataFrame:
+def normalize_envelopes(log: DataFrame, now_micros: int, keep_topic: bool = False) -> DataFrame:
     """Flat events from every envelope shape, with epoch seconds and engagement seconds.
 
     ``ts_epoch`` is the whole seconds of ``event_ts`` read as ISO-8601 (basic or extended),
@@ -74,7 +74,7 @@ def normalize_envelopes(log: DataFrame, now_micros: int) -> DataFrame:
         F.coalesce(epoch_seconds(F.col("event_time")),
                    F.floor(F.lit(now_micros) / F.lit(1_000_000)).cast("bigint")).alias("ts_epoch"),
         "event_time", engagement_seconds(F.col("duration_ms")).alias("engagement_seconds"))
-    return distinct_records(out).drop("topic")
+    return distinct_records(out) if keep_topic else distinct_records(out).drop("topic")
 
 
 def outbound_payload(events: DataFrame) -> Column:
