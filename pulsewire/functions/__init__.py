@@ -1,8 +1,7 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
 from pulsewire.functions.jsonvals import (
-    is_object, json_type, parse_bytes, parse_text, field, int_field, text_field,
-    any_text_field, lenient_double_field, integer_text, bool_text_is_true,
+    any_text_of, int_of, integer_text, json_type, lenient_double_of, parse_bytes, parse_text, text_of, true_text_of, unpack,
 )
 from pulsewire.functions.times import (
     parse_iso8601, epoch_seconds, utc_date, utc_hour_start, utc_text, utc_iso_millis,

@@ -42,66 +42,11 @@ def unpack(v: Column, names: list) -> Column:
     return F.try_variant_get(v, "$", f"struct<{inner}>")
 
 
-def is_object(v: Column) -> Column:
-    """True when the Variant holds a JSON object; false for other values and for null."""
-    return F.coalesce(unpack(v, ["_"]).isNotNull(), F.lit(False))
-
-
-def field(v: Column, name: str) -> Column:
-    """The Variant of one key of an object; SQL null when the key is absent.
-
-    A key present with JSON null gives a Variant null, which ``is_variant_null`` detects.
-    """
-    return F.variant_get(v, f"$['{name}']", "variant")
-
-
-def has_key(v: Column, name: str) -> Column:
-    return is_object(v) & field(v, name).isNotNull()
-
-
-def int_field(v: Column, name: str, spark_type: str = "bigint") -> Column:
-    """The key's value when it is a JSON integer that fits ``spark_type``, else null."""
-    x = field(v, name)
-    return F.when(json_type(x) == "BIGINT", F.try_variant_get(x, "$", spark_type))
-
-
-def text_field(v: Column, name: str) -> Column:
-    """The key's value when it is a JSON string, else null."""
-    x = field(v, name)
-    return F.when(json_type(x) == "STRING", F.variant_get(x, "$", "string"))
-
-
-def any_text_field(v: Column, name: str) -> Column:
-    """The key's value as text: strings unchanged, other values as their JSON text, JSON null as null."""
-    x = field(v, name)
-    return (F.when(json_type(x) == "STRING", F.variant_get(x, "$", "string"))
-            .when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("string"))
-            .otherwise(F.to_json(x)))
-
-
-def lenient_double_field(v: Column, name: str) -> Column:
-    """A JSON number, or text that reads as a number, as double; anything else null."""
-    x = field(v, name)
-    t = json_type(x)
-    is_number = (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL") | (t == "FLOAT")
-    text = F.trim(F.when(t == "STRING", F.try_variant_get(x, "$", "string")))
-    return (F.when(is_number, F.try_variant_get(x, "$", "double"))
-            .when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double")))
-
-
 def integer_text(text: Column, spark_type: str = "int") -> Column:
     """Text holding an optionally signed integer, as ``spark_type``; else null."""
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(spark_type))
 
 
-def bool_text_is_true(x: Column) -> Column:
-    """True when a Variant value's text, lower-cased, is 'true' (JSON true or the string in any case)."""
-    t = json_type(x)
-    as_text = (F.when(t == "STRING", F.variant_get(x, "$", "string"))
-               .otherwise(F.to_json(x)))
-    return F.coalesce(F.lower(as_text) == "true", F.lit(False))
-
-
 def int_of(x: Column, spark_type: str = "bigint") -> Column:
     """A Variant scalar as ``spark_type`` when it is a JSON integer that fits, else null."""
     return F.when(json_type(x) == "BIGINT", F.try_variant_get(x, "$", spark_type))

@@ -10,11 +10,11 @@ range finishes the job.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pulsewire.operators.enrich import SLICE_ROWS, last_before
 from pulsewire.session import work_root
 
 
@@ -84,35 +84,38 @@ def lag_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("q")[2].alias("p99")))
 
 
-def dedup_within_ttl(rows: DataFrame, ttl_seconds: int = 1200, key: str = "id") -> DataFrame:
+def _chain(arrivals: DataFrame, ttl_us: int, slice_rows: int) -> DataFrame:
+    """Of each ``_key``'s instants ``_us``: the first, the next one more than ``ttl_us`` later, the next after that, and so on.
+
+    Every instant points to the one that would follow it in such a chain. The chain is then followed from
+    the first by doubling: after k rounds 2**k members are known and pointers lead 2**k members on."""
+    # Counting downwards, the next instant after a time is the last one before it.
+    after = last_before(arrivals.select("_key", "_us", (-F.col("_us") - ttl_us - 1).alias("_t"), F.lit((1 << 63) - 1).alias("_o")),
+                        arrivals.select("_key", (-F.col("_us")).alias("_t"), F.lit(0).cast("bigint").alias("_o"),
+                                        F.struct("_us").alias("_item")), "_key", slice_rows)
+    jumps = after.select("_key", "_us", F.col("_item._us").alias("_next")).where("_next is not null").checkpoint(eager=True)
+    known = arrivals.groupBy("_key").agg(F.min("_us").alias("_us"))
+    while not jumps.isEmpty():
+        known = known.unionByName(known.join(jumps, ["_key", "_us"]).select("_key", F.col("_next").alias("_us"))).checkpoint(eager=True)
+        further = jumps.select("_key", F.col("_us").alias("_next"), F.col("_next").alias("_later"))
+        jumps = jumps.join(further, ["_key", "_next"]).select("_key", "_us", F.col("_later").alias("_next")).checkpoint(eager=True)
+    return known
+
+
+def dedup_within_ttl(rows: DataFrame, ttl_seconds: int = 1200, key: str = "id", slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Drop a row when a kept row with the same key arrived at most ``ttl_seconds`` earlier.
 
-    Rows with a null key are all kept. A key's rows are scanned in arrival order
-    (timestamp, partition, offset), because whether a row is kept depends on the rows kept
-    before it. Rows of one key are first reduced to the first arrival per timestamp (a
-    later row at the same instant can never be kept), then each key's arrival instants
-    are scanned in one grouped pandas call.
+    Rows with a null key are all kept. Of the rows of a key at one instant only the first by
+    (partition, offset) can be kept; which instants are is settled for all keys at once, and a key
+    with very many rows is spread over tasks.
     """
+    work_root(rows.sparkSession)
     keyed = rows.where(F.col(key).isNotNull())
-    unkeyed = rows.where(F.col(key).isNull())
-    ttl_us = ttl_seconds * 1_000_000
-    firsts = (keyed.withColumn("_ts_us", F.unix_micros("timestamp"))
-              .groupBy(key, "_ts_us")
-              .agg(F.min(F.struct("partition", "offset")).alias("_first")))
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = pdf["_ts_us"].sort_values().to_numpy()
-        kept, last = [], None
-        for t in times:
-            if last is None or t - last > ttl_us:
-                kept.append(t)
-                last = t
-        return pd.DataFrame({key: pdf[key].iloc[0], "_ts_us": kept})
-
-    kept = (firsts.select(key, "_ts_us").groupBy(key)
-            .applyInPandas(scan, schema=f"{key} bigint, _ts_us bigint"))
-    kept_rows = (firsts.join(kept, [key, "_ts_us"], "left_semi")
-                 .select(key, F.col("_first.partition").alias("_kp"), F.col("_first.offset").alias("_ko")))
-    out = keyed.join(kept_rows, (keyed[key] == kept_rows[key]) & (keyed["partition"] == kept_rows["_kp"])
-                     & (keyed["offset"] == kept_rows["_ko"]), "left_semi")
-    return out.unionByName(unkeyed)
+    firsts = (keyed.groupBy(F.col(key).alias("_key"), F.unix_micros("timestamp").alias("_us"))
+              .agg(F.min(F.struct("partition", "offset")).alias("_first")).checkpoint(eager=True))
+    repeated = firsts.groupBy("_key").count().where("count > 1").select("_key")
+    chosen = _chain(firsts.join(repeated, "_key", "left_semi").select("_key", "_us").checkpoint(eager=True), ttl_seconds * 1_000_000, slice_rows)
+    dropped = (firsts.join(repeated, "_key", "left_semi").join(chosen, ["_key", "_us"], "left_anti")
+               .select("_key", "_us"))
+    kept = firsts.join(dropped, ["_key", "_us"], "left_anti").select("_first.*")
+    return keyed.join(kept, ["partition", "offset"], "left_semi").select(*rows.columns).unionByName(rows.where(F.col(key).isNull()))

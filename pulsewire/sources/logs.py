@@ -22,16 +22,19 @@ def read_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(table_path(folder, name))
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored log folder as a stream, replayed from its earliest file."""
-    reader = spark.readStream.schema(LOG_SCHEMA).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool = True, **options: str) -> DataFrame:
+    """A live topic from its earliest record; a stream resumes where its checkpoint ends.
+
+    Needs Spark's Kafka connector. ``options`` are those of the connector, without its prefix ``kafka.``."""
+    reader = (spark.readStream if streaming else spark.read).format("kafka").option("kafka.bootstrap.servers", servers)
+    reader = reader.option("subscribe", topic).option("startingOffsets", "earliest")
+    for name, value in options.items():
+        reader = reader.option(f"kafka.{name}", value)
+    return kafka_records(reader.load())
 
 
 def kafka_records(kafka_stream: DataFrame) -> DataFrame:
-    """Project a Kafka source onto the log schema (``startingOffsets`` is set by the caller)."""
+    """Project a Kafka source onto the log schema."""
     return kafka_stream.select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
@@ -40,22 +43,8 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
     Call it after projecting the decoded columns, so the shuffle carries only what the job
     needs rather than the raw record bytes. A stream is returned unchanged: streaming
-    runners drop copies on the raw records with ``drop_redelivered`` before decoding.
+    runners decode whole micro-batches, and drop what earlier ones had.
     """
     if df.isStreaming:
         return df
     return df.dropDuplicates(RECORD_ID)
-
-
-def drop_redelivered(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies of records in a stream, however late they or others arrive.
-
-    The state holds the identity of every record seen: no watermark bounds it, since a partition
-    that lags behind the others must not lose records. Keep it in a state store on disk.
-    """
-    return stream.dropDuplicates(RECORD_ID)
-
-
-def with_arrival_key(df: DataFrame) -> DataFrame:
-    """A single orderable column for 'arrived last': (timestamp, partition, offset)."""
-    return df.withColumn("arrival", F.struct(*[F.col(c) for c in ARRIVAL_ORDER]))

@@ -12,13 +12,16 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class VersionedTable:
-    """The table under ``path``. ``schema`` names the columns that readers get; folders may hold more."""
+    """The table under ``path``. ``schema`` names the columns that readers get; folders may hold more.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    ``partition_by``: columns by whose values each folder is divided."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: list[str] | None = None):
+        self.spark, self.path, self.schema, self.partition_by = spark, path.rstrip("/"), schema, partition_by or []
 
     def _files(self):
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions")
@@ -27,7 +30,8 @@ class VersionedTable:
     def _path(self, name: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions/{name}")
 
-    def _newest(self) -> tuple[int, list[dict]]:
+    def newest(self) -> tuple[int, list[dict]]:
+        """The number of the newest version (0: none) and its folders, each with ``path`` and ``loads``."""
         files = self._files()
         if not files.exists(self._path("")):
             return 0, []
@@ -41,7 +45,7 @@ class VersionedTable:
         finally:
             stream.close()
 
-    def _publish(self, number: int, folders: list[dict]) -> None:
+    def publish(self, number: int, folders: list[dict]) -> None:
         """Make a version visible: its file gets its name once it is complete."""
         files, draft, final = self._files(), self._path(f"draft-{uuid.uuid4().hex}"), self._path(f"{number}.json")
         out = files.create(draft, False)
@@ -52,38 +56,40 @@ class VersionedTable:
 
     def start(self, *folders: str) -> VersionedTable:
         """Begin with folders or files that exist already, which stay as they are; no effect on a table with a version."""
-        if not self._newest()[0]:
-            self._publish(1, [{"path": f, "loads": []} for f in folders])
+        if not self.newest()[0]:
+            self.publish(1, [{"path": f, "loads": []} for f in folders])
         return self
 
     def applied(self) -> set[str]:
         """Names of the loads that the table holds."""
-        return {load for folder in self._newest()[1] for load in folder["loads"]}
+        return {load for folder in self.newest()[1] for load in folder["loads"]}
 
     def read(self) -> DataFrame:
-        return self._open([f["path"] for f in self._newest()[1]])
+        return self.open([f["path"] for f in self.newest()[1]])
 
-    def _open(self, paths: list[str]) -> DataFrame:
+    def open(self, paths: list[str]) -> DataFrame:
+        """The rows of some of the table's folders."""
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> str:
+    def write(self, rows: DataFrame) -> str:
+        """Store rows in a new folder, which no version holds yet."""
         path = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.partitionBy(*self.partition_by).parquet(path)
         return path
 
     def append(self, rows: DataFrame, *loads: str) -> DataFrame:
         """Add the rows of one or more loads and return them as stored; nothing if all were applied before."""
-        number, folders = self._newest()
+        number, folders = self.newest()
         if loads and set(loads) <= self.applied():
-            return self._open([])
-        path = self._write(rows)
-        self._publish(number + 1, [*folders, {"path": path, "loads": list(loads)}])
-        return self._open([path])
+            return self.open([])
+        path = self.write(rows)
+        self.publish(number + 1, [*folders, {"path": path, "loads": list(loads)}])
+        return self.open([path])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its content; the loads stay known."""
-        number, loads = self._newest()[0], sorted(self.applied())
-        self._publish(number + 1, [{"path": self._write(rows), "loads": loads}])
+        number, loads = self.newest()[0], sorted(self.applied())
+        self.publish(number + 1, [{"path": self.write(rows), "loads": loads}])
         return self.read()

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from pulsewire.operators.enrich import join_as_of, join_latest
+from pulsewire.operators.lateness import dedup_within_ttl
 
 DAY = dt.datetime(2026, 3, 1)
 
@@ -42,3 +43,17 @@ def test_join_latest_is_the_same_without_a_broadcast(spark, monkeypatch):
     small = sorted(map(str, join_latest(events, content).collect()))
     monkeypatch.setattr("pulsewire.operators.enrich.maybe_broadcast", lambda df: (df, False))
     assert sorted(map(str, join_latest(events, content).collect())) == small
+
+
+def test_dedup_of_a_hot_id_matches_a_scan(spark):
+    r = random.Random(6)
+    rows = [(r.choice([1] * 6 + [2, 3, None]), DAY + dt.timedelta(seconds=r.randint(0, 3000)), k % 3, k, "x") for k in range(900)]
+    df = spark.createDataFrame(rows, "id long, timestamp timestamp, partition int, offset long, _us string").repartition(3)
+    kept, last = set(), {}
+    for i, at, partition, offset, _ in sorted(rows, key=lambda x: x[1:4]):
+        if i is None or i not in last or (at - last[i]).total_seconds() > 20:
+            kept.add(offset)
+            last[i] = at
+    for slice_rows in (50, 10_000):
+        got = dedup_within_ttl(df, 20, slice_rows=slice_rows)
+        assert got.columns == df.columns and sorted(x.offset for x in got.collect()) == sorted(kept)

@@ -86,7 +86,7 @@ def test_loads_are_stored_once(spark, sf, tmp_path):
 def test_a_killed_load_leaves_nothing(spark, tmp_path, monkeypatch):
     table = VersionedTable(spark, str(tmp_path / "t"), "id long").start()
     table.append(spark.range(3), "one")
-    monkeypatch.setattr(table, "_publish", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
+    monkeypatch.setattr(table, "publish", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt()))
     with pytest.raises(KeyboardInterrupt):
         table.append(spark.range(3, 5), "two")
     monkeypatch.undo()

@@ -10,7 +10,8 @@ from pulsewire.functions.checks import is_uuid
 from pulsewire.functions.jsonvals import lenient_double_of, parse_text
 from pulsewire.functions.times import parse_iso8601
 from pulsewire.operators.merge import event_log_changes
-from pulsewire.sources.logs import LOG_SCHEMA, drop_redelivered
+from pulsewire.sources.logs import LOG_SCHEMA, distinct_records
+from pulsewire.streaming.stores import SeenRecords
 
 UTC = dt.timezone.utc
 
@@ -47,11 +48,16 @@ def test_rows_without_op_are_no_deletes(spark):
 
 
 def test_a_lagging_partition_loses_no_records(spark, tmp_path):
-    source, out = str(tmp_path / "log"), str(tmp_path / "out")
+    source, out = str(tmp_path / "log"), []
+    seen = SeenRecords(str(tmp_path / "seen"))
+
+    def batch(df, batch_id):
+        out.extend(distinct_records(seen.fresh(df)).collect())
+        seen.add(df, batch_id)
+
     for rows in [[record(0, {}, 59), record(0, {}, 59)], [record(0, {}, 1, partition=1), record(0, {}, 59)]]:
         spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-        stream = drop_redelivered(spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source))
-        query = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{out}-state")
-                 .trigger(availableNow=True).start())
+        stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+        query = stream.writeStream.foreachBatch(batch).option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start()
         query.awaitTermination()
-    assert sorted(r.partition for r in spark.read.parquet(out).collect()) == [0, 1]
+    assert sorted(r.partition for r in out) == [0, 1]
