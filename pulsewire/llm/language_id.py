@@ -153,9 +153,13 @@ def language_sample(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "la
     """At most ``rows`` labelled documents, an equal share for each language, chosen by a hash of their id."""
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.xxhash64(id_col).alias("_draw"))
-    share = rows // max(labelled.agg(F.count_distinct("_lang")).first()[0], 1)
+    counts = labelled.groupBy("_lang").count()
+    share = max(rows // max(counts.count(), 1), 1)
+    # Of a frequent language only the least hashes, about twice as many as are needed, are ranked.
+    least = F.pmod("_draw", F.lit(1 << 30)) / (1 << 30) <= F.lit(2.0 * share + 20) / F.col("count")
+    labelled = labelled.join(counts, "_lang").where(least).withColumn("_draw", F.pmod("_draw", F.lit(1 << 30)))
     rank = F.row_number().over(Window.partitionBy("_lang").orderBy("_draw", "_id"))
-    chosen = labelled.withColumn("_rank", rank).where(F.col("_rank") <= max(share, 1)).orderBy("_rank", "_draw").limit(rows)
+    chosen = labelled.withColumn("_rank", rank).where(F.col("_rank") <= share).orderBy("_rank", "_draw").limit(rows)
     return docs.join(F.broadcast(chosen.select(F.col("_id").alias(id_col))), id_col, "left_semi")
 
 
