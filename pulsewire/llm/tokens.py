@@ -25,6 +25,7 @@ CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
 REMEMBERED = 400_000
 AT_ONCE = 20_000  # pieces in one call of the tokenizer, whose results take many times their size
 JOINING = 4
+SPACE_BYTE = "\u0120"  # how byte-level vocabularies write a space
 _ASCII_KINDS = np.array([JOINING if c > 127 or c == 39 else SPACE if c in WHITE_SPACE else LETTER if chr(c).isalpha()
                          else NUMBER if chr(c).isdigit() else OTHER for c in range(256)])
 
@@ -159,12 +160,14 @@ class BatchTokenizer:
 
     def _tokenize(self, pieces: list[str]) -> list[np.ndarray]:
         """The ids of each piece. Plain words need no more than the merges of the model."""
-        found = [None] * len(pieces)
-        if self.words:
-            merge = self.tokenizer.model.tokenize
-            for k, p in enumerate(pieces):
-                if p.isascii() and p.isprintable() and "'" not in p and (len(p) == 1 or not p.isdigit()):
-                    found[k] = [t.id for t in merge(p.lower())]
+        found, merge = [None] * len(pieces), self.tokenizer.model.tokenize
+        for k, p in enumerate(pieces):
+            if not (p.isascii() and p.isprintable()):
+                continue
+            if not self.words:
+                found[k] = [t.id for t in merge(p.replace(" ", SPACE_BYTE))]
+            elif "'" not in p and (len(p) == 1 or not p.isdigit()):
+                found[k] = [t.id for t in merge(p.lower())]
         left = [k for k, ids in enumerate(found) if ids is None]
         for k, e in zip(left, self.tokenizer.encode_batch_fast([pieces[k] for k in left], add_special_tokens=False)):
             found[k] = e.ids
