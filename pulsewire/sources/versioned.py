@@ -37,11 +37,13 @@ class VersionedTable:
             return 0, []
         names = [f.getPath().getName() for f in files.listStatus(self._path(""))]
         number = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
-        if not number:
-            return 0, []
-        stream = files.open(self._path(f"{number}.json"))
+        return number, self.folders(number) if number else []
+
+    def folders(self, number: int) -> list[dict]:
+        """The folders of a version."""
+        stream = self._files().open(self._path(f"{number}.json"))
         try:
-            return number, json.loads(bytes(stream.readAllBytes()).decode())
+            return json.loads(bytes(stream.readAllBytes()).decode())
         finally:
             stream.close()
 
@@ -64,8 +66,10 @@ class VersionedTable:
         """Names of the loads that the table holds."""
         return {load for folder in self.newest()[1] for load in folder["loads"]}
 
-    def read(self) -> DataFrame:
-        return self.open([f["path"] for f in self.newest()[1]])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, the newest unless given."""
+        folders = self.newest()[1] if version is None else self.folders(version)
+        return self.open([f["path"] for f in folders])
 
     def open(self, paths: list[str]) -> DataFrame:
         """The rows of some of the table's folders."""
