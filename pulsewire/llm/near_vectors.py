@@ -5,7 +5,8 @@ label gets a cover tree: nested sets of centres, chosen from a bounded sample, w
 from level to level. Every vector then goes to its nearest leaf, and the true covering radius of
 each leaf is measured over all its vectors. Walking the tree against itself drops every pair of
 nodes whose balls lie too far apart; only vectors of the remaining pairs of leaves are compared.
-The sample shapes the tree, never the result.
+The sample shapes the tree, never the result. A small label, and each block of a large leaf, is
+compared with itself by the same walk over a tree of all its vectors.
 """
 
 from __future__ import annotations
@@ -21,9 +22,15 @@ from pulsewire.llm.components import components, stored
 
 LEAST_COSINE = 0.98
 BLOCK = 2_000  # vectors compared at once with as many others
+LEAF = 64  # vectors in a leaf of a block's own tree, on average
 SAMPLE_ROWS, MAX_LEAVES = 16_384, 512
 
 
+def chord(cosine: float) -> float:
+    """Distance of two unit vectors with this cosine."""
+    return float(np.sqrt(max(0.0, 2 - 2 * cosine)))
+
+
 def _unit(column) -> np.ndarray:
     """A column of equally long vectors as unit rows in double precision."""
     if isinstance(column, pa.ChunkedArray):
@@ -74,17 +81,32 @@ class CoverTree:
         return pairs
 
 
+def _pairs_within(vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of each link within a block, found by walking a cover tree of the block's own vectors."""
+    tree = CoverTree(vectors, -(-len(vectors) // LEAF))
+    leaf, gap = tree.nearest(vectors)
+    reach, sizes = np.zeros(len(tree.centres)), np.bincount(leaf, minlength=len(tree.centres))
+    np.maximum.at(reach, leaf, gap)
+    members = np.split(np.argsort(leaf, kind="stable"), np.cumsum(sizes)[:-1])
+    ends = []
+    for a, b in tree.close_leaves(reach, chord(least)):
+        near = vectors[members[a]] @ vectors[members[b]].T >= least
+        i, j = np.nonzero(np.triu(near, 1) if a == b else near)
+        ends.append((members[a][i], members[b][j]))
+    return tuple(np.concatenate(side) for side in zip(*ends))
+
+
 def _links(table: pa.Table, least: float) -> pa.Table:
     """Links within a unit of work: each vector's number of links and the least id it hangs on."""
     side = table["side"].to_numpy()
     vectors, ids, copies = _unit(table["vector"]), table["id"].to_numpy(), table["copies"].to_numpy()
-    left, right = np.flatnonzero(side < 2), np.flatnonzero(side != 1)
-    near = vectors[left] @ vectors[right].T >= least
     if side[0] == 0:  # a block against itself
-        np.fill_diagonal(near, False)
-    a, b = np.nonzero(near)
-    a, b = left[a], right[b]
-    links = np.bincount(a, copies[b], len(ids)) + (0 if side[0] == 0 else np.bincount(b, copies[a], len(ids)))
+        a, b = _pairs_within(vectors, least)
+    else:
+        left, right = np.flatnonzero(side == 1), np.flatnonzero(side == 2)
+        a, b = np.nonzero(vectors[left] @ vectors[right].T >= least)
+        a, b = left[a], right[b]
+    links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     low, before = ids.copy(), None
     while before is None or (low != before).any():
         before = low.copy()
@@ -103,7 +125,6 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     vector that is null, empty, zero or holds nulls or non-finite numbers, link with nothing, nor
     do vectors of different lengths. Equal vectors are compared once."""
     spark = vectors.sparkSession
-    distance = float(np.sqrt(max(0.0, 2 - 2 * least)))
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("string").alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -138,7 +159,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     reach = {k: np.zeros(len(t.centres)) for k, t in trees.items()}
     for r in leaves.join(spark.createDataFrame([(k,) for k in trees], "label string"), "label", "left_semi").collect():
         reach[r.label][r.leaf] = r.reach
-    close = [(k, int(a), int(b)) for k, t in trees.items() for a, b in t.close_leaves(reach[k], distance) if a != b]
+    close = [(k, int(a), int(b)) for k, t in trees.items() for a, b in t.close_leaves(reach[k], chord(least)) if a != b]
 
     # Units of work: pairs of blocks, from one leaf or from two close ones.
     own = leaves.select("label", F.col("leaf").alias("a"), F.col("leaf").alias("b"), F.col("blocks").alias("m"),

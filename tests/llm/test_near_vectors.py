@@ -41,6 +41,19 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     assert {tuple(r) for r in module.near_vectors(df).collect()} == brute_force(rows)
 
 
+def test_walk_skips_no_link_and_most_pairs():
+    rng = np.random.default_rng(8)
+    vectors = np.repeat(rng.normal(size=(40, 12)), 30, axis=0) + rng.normal(size=(1200, 12)) * 0.08
+    vectors = rng.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    a, b = module._pairs_within(vectors, 0.98)
+    want = np.argwhere(np.triu(vectors @ vectors.T >= 0.98, 1))
+    assert sorted(map(tuple, np.sort(np.stack([a, b], 1), axis=1).tolist())) == sorted(map(tuple, want.tolist()))
+    tree = module.CoverTree(vectors, 40)
+    leaf, gap = tree.nearest(vectors)
+    reach = np.array([gap[leaf == k].max() for k in range(40)])
+    assert len(tree.close_leaves(reach, module.chord(0.98))) < 400  # of 820 pairs of leaves
+
+
 def test_clusters_spread_over_many_leaves(spark, monkeypatch):
     monkeypatch.setattr(module, "BLOCK", 10)
     rng = np.random.default_rng(6)
