@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left, insort
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -61,29 +63,33 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return runs
 
 
+def cut_texts(batches: Iterable[pa.RecordBatch], path: str, capacity: int, end_id: int,
+              fields: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+    """The pieces of the texts of each batch, a few texts at a time. ``fields``: the columns wanted, ``ids`` being the last."""
+    def pieces(doc_ids, texts):
+        rows = []
+        for i, ids in zip(doc_ids, texts):
+            ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+            edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
+            for k, (a, b) in enumerate(zip(edges, edges[1:])):
+                rows.append((i, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b].astype(np.int32))[:len(fields)])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), fields.values())], list(fields))
+
+    tokenizer = batch_tokenizer(path)
+    for batch in batches:
+        doc_ids = iter(batch["id"].to_pylist())
+        for texts in tokenizer.encode_parts(batch["text"]):
+            yield pieces(islice(doc_ids, len(texts)), texts)
+
+
 def tokenized_pieces(docs: DataFrame, id_col: str, text_col: str, path: str, capacity: int, end_id: int,
                      keep_ids: bool) -> DataFrame:
     """Each document's token ids with ``end_id`` after them, cut where they exceed ``capacity``."""
     fields = {id_col: pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(),
               "ids_crc32": pa.int64()} | ({"ids": pa.list_(pa.int32())} if keep_ids else {})
-
-    def cut(batches):
-        tokenizer = batch_tokenizer(path)
-        for batch in batches:
-            rows = []
-            for i, ids in zip(batch["id"].to_pylist(), tokenizer.encode(batch["text"])):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-                for k, (a, b) in enumerate(zip(edges, edges[1:])):
-                    rows.append((i, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b].astype(np.int32)))
-            if rows:
-                columns = list(zip(*rows))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, fields.values())],
-                                                 list(fields))
-
     schema = f"`{id_col}` bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
     return (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(cut, schema + ", ids array<int>" * keep_ids))
+            .mapInArrow(lambda batches: cut_texts(batches, path, capacity, end_id, fields), schema + ", ids array<int>" * keep_ids))
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -101,18 +101,22 @@ class BatchTokenizer:
 
     def encode(self, column) -> list[np.ndarray]:
         """The ids of each text; none for a null."""
+        return [ids for part in self.encode_parts(column) for ids in part]
+
+    def encode_parts(self, column) -> Iterator[list[np.ndarray]]:
+        """The same a few texts at a time, so that the ids of a large column are never all in memory."""
         if isinstance(column, pa.ChunkedArray):
             column = column.combine_chunks()
         whole = np.zeros(len(column), bool)
         for content in self.special:
             whole |= np.asarray(pc.fill_null(pc.match_substring(column, content), False))
         data, offsets = utf8(column)
-        out: list[np.ndarray] = []
         for a, b in slices(offsets):
-            out += self._encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-        for k in np.flatnonzero(whole):
-            out[k] = np.array(self.tokenizer.encode(column[k].as_py(), add_special_tokens=False).ids, np.uint32)
-        return out
+            out = self._encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            for k in np.flatnonzero(whole[a:b]):
+                out[k] = np.array(self.tokenizer.encode(column[a + k].as_py(), add_special_tokens=False).ids, np.uint32)
+            yield out
+            del out
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         if not len(data):

@@ -1,6 +1,7 @@
 """Tokens against the tokenizers library, and packing against its own rules."""
 
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -9,8 +10,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from pulsewire.llm.packing import best_fit, pack_documents
+from pulsewire.llm.packing import best_fit, cut_texts, pack_documents
 from pulsewire.llm.tokens import BatchTokenizer, vocabulary
+from tests.llm.conftest import prose
 
 ODD = ["'s", " 's", "it's we'll they've I'd 'tis x'", "''s a'b'c 're're", "a  b\n\n c\t\td \n", "   ", " \n", " x 　y",
        "12ab34 5,6;;  ..", "<|endoftext|> x", "a<|startoftext|>b <|endoftext|>", "ÀÉ ΑΣ Σ. İ i̇ ß", " \u0301a e\u0301\u00a0x\u2003y\u200bz", "漢字 😀😀 é́", "don'ts 'm'd", "\r\n \r\n", "x'", "'", "'l 'll 'r", "٣٤ ⅷ"]
@@ -84,5 +86,21 @@ def test_packs_every_token_once(spark, corpus):
         assert ends[-1] <= 128
 
 
+def test_memory_does_not_grow_with_the_batch():
+    """Ids of a batch are passed on as they are found, not gathered first."""
+    def peak(copies):
+        batch = pa.record_batch({"id": pa.array(range(100 * copies)), "text": pa.array(texts * copies)})
+        tracemalloc.start()
+        found = sum(len(b) for b in cut_texts([batch], vocabulary("byte_bpe_50k.json"), 1024, 2, {"id": pa.int64()}))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert found >= 100 * copies
+        return most
+
+    texts = [prose(k, 4000) for k in range(100)]
+    peak(1)
+    assert peak(12) < 1.2 * peak(2)
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
