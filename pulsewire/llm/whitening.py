@@ -68,11 +68,13 @@ def singular_directions(multiply: Callable[[np.ndarray], tuple[float, np.ndarray
 
         left, values, turned = np.linalg.svd(back @ right.T)
         directions = right.T @ turned.T
-        errors = np.linalg.norm(back.T @ left - directions * values, axis=0)[:wanted]
+        missing = (back.T @ left - directions * values)[:, :wanted]
+        errors = np.linalg.norm(missing, axis=0)
         calm = calm + 1 if len(right) >= wanted and errors.max() <= CONVERGED * values[0] else 0
         if len(right) == width or calm > CONFIRMING:
             return values[:wanted], directions[:, :wanted]
-        v = new_direction(back[-1])
+        # After a new start the latest product no longer holds all that is missing.
+        v = new_direction(back[-1] if calm else missing[:, errors.argmax()])
         if calm == 1 or np.linalg.norm(v) <= CONVERGED * max(values[0], 1e-300):
             v = new_direction(random.standard_normal(width))
         v = unit(new_direction(unit(v)))

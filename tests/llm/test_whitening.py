@@ -38,7 +38,8 @@ def test_matches_eigenvectors(spark, width, components):
     assert own.deviation[::k].tolist() == exact
 
 
-def test_equal_singular_values_are_all_found():
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_equal_singular_values_are_all_found(seed):
     """A random start meets only one direction of each group of equal values."""
     random = np.random.default_rng(2)
     turn, _ = np.linalg.qr(random.normal(size=(150, 150)))
@@ -52,7 +53,7 @@ def test_equal_singular_values_are_all_found():
         u = matrix @ q
         return np.linalg.norm(u), matrix.T @ u
 
-    got, directions = singular_directions(multiply, 150, 6)
+    got, directions = singular_directions(multiply, 150, 6, seed)
     assert np.allclose(got, values[:6], rtol=1e-12)
     assert np.allclose(directions.T @ directions, np.eye(6), atol=1e-12)
     assert len(passes) < 120
